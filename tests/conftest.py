@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -73,6 +74,8 @@ def _normalise(value):
         return tuple(_normalise(v) for v in value)
     if isinstance(value, bool):
         return value
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, int):
         return int(value)
     return value
