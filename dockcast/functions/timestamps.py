@@ -16,9 +16,14 @@ ISO_TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)
 UNIX_SECONDS_PATTERN = r"\A\d{1,11}\z"
 
 
+# An "HH:MM" time not followed by seconds; the cast needs explicit seconds before a zone.
+_NO_SECONDS = r"\A(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?!:)"
+
+
 def parse_iso_timestamp(text: Column) -> Column:
     """UTC instant of an accepted ISO text; null for anything else or an impossible date."""
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, _NO_SECONDS, "$1:00")
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def parse_request_time(text: Column) -> Column:
