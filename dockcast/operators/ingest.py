@@ -188,17 +188,29 @@ def quarantine(feed: ParsedFeed) -> DataFrame:
     return bad_docs.unionByName(bad_records)
 
 
-def latest_station_records(accepted: DataFrame) -> DataFrame:
-    """Name and position of each station's last accepted record in arrival order."""
+def latest_station_records(accepted: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Name, position and arrival key of each station's last accepted record in arrival order.
+
+    ``applied`` (station_id, arrival) holds the arrival key of the record each
+    station was last updated from; records that are not newer are ignored. This
+    keeps a late redelivery of an old document from overwriting newer values.
+    """
     latest = accepted.groupBy("station_id").agg(
-        F.max_by(F.struct("name", "latitude", "longitude"), _arrival()).alias("s")
+        F.max_by(F.struct("name", "latitude", "longitude"), _arrival()).alias("s"),
+        F.max(_arrival()).alias("arrival"),
     )
-    return latest.select("station_id", "s.name", "s.latitude", "s.longitude")
+    latest = latest.select("station_id", "s.name", "s.latitude", "s.longitude", "arrival")
+    if applied is not None:
+        seen = applied.select("station_id", F.col("arrival").alias("_seen"))
+        latest = latest.join(seen, "station_id", "left").filter(
+            F.col("_seen").isNull() | (F.col("arrival") > F.col("_seen"))
+        ).drop("_seen")
+    return latest
 
 
-def upsert_stations(stations: DataFrame, accepted: DataFrame) -> DataFrame:
+def upsert_stations(stations: DataFrame, accepted: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """New stations table: known stations keep their row unless an accepted record updates it."""
-    latest = latest_station_records(accepted)
+    latest = latest_station_records(accepted, applied).drop("arrival")
     kept = stations.join(latest.select("station_id"), "station_id", "left_anti")
     return kept.unionByName(latest).select(*schemas.STATIONS.fieldNames())
 

@@ -50,18 +50,27 @@ def ingest_batch(
     stations_out: str,
     history_out: str,
     quarantine_out: str,
+    applied_arrivals: DataFrame | None = None,
+    arrivals_out: str | None = None,
 ) -> IngestResult:
     """Ingest one batch of snapshots against the given tables and write the three outputs.
 
     Every output folder is overwritten as a whole, so re-running a batch (after a
-    failure) replaces its earlier partial output instead of adding to it.
+    failure) replaces its earlier partial output instead of adding to it. A stream
+    passes the arrival keys stations were last updated from (``applied_arrivals``)
+    and collects this batch's (``arrivals_out``), so that redelivered old documents
+    never overwrite newer station values.
     """
     spark = snapshots.sparkSession
     feed = ingest.parse_feed(snapshots, persist=True)
     try:
         ingest.quarantine(feed).write.mode("overwrite").parquet(quarantine_out)
         accepted = feed.accepted()
-        ingest.upsert_stations(stations, accepted).write.mode("overwrite").parquet(stations_out)
+        ingest.upsert_stations(stations, accepted, applied_arrivals).write.mode("overwrite").parquet(stations_out)
+        if arrivals_out is not None:
+            ingest.latest_station_records(accepted, applied_arrivals).select("station_id", "arrival").write.mode(
+                "overwrite"
+            ).parquet(arrivals_out)
         span = ingest.reading_time_span(accepted)
         added = ingest.new_readings(history, accepted, span)
         tables.with_date_partition(added).write.mode("overwrite").partitionBy("date").parquet(history_out)
