@@ -293,3 +293,24 @@ def test_replay_inserts_nothing_and_split_runs_agree(spark, sf001):
     )
     assert st_b.exceptAll(st1).count() == 0 and st1.exceptAll(st_b).count() == 0
     assert h_b.exceptAll(h1).count() == 0 and h1.exceptAll(h_b).count() == 0
+
+
+SQL_CASES = [
+    (jobs.snapshot_scan, "SNAPSHOT_SCAN_SQL"),
+    (jobs.map_station_records, "MAP_STATION_RECORDS_SQL"),
+    (jobs.parse_iso_timestamp, "PARSE_ISO_TIMESTAMP_SQL"),
+    (jobs.validate_stations, "VALIDATE_STATIONS_SQL"),
+    (jobs.validate_observations, "VALIDATE_OBSERVATIONS_SQL"),
+    (jobs.upsert_stations, "UPSERT_STATIONS_SQL"),
+    (jobs.append_observations, "APPEND_OBSERVATIONS_SQL"),
+    (jobs.ingest_snapshots, "INGEST_SNAPSHOTS_SQL"),
+    (jobs.nightly_refresh, "NIGHTLY_REFRESH_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+def test_jobs_match_reference_sql(spark, sf001, job, sql):
+    from dockcast.operators import ingest_sql
+    from tests.conftest import assert_same_rows, duck_query
+
+    assert_same_rows(job(spark, sf001), duck_query(sf001, getattr(ingest_sql, sql)))
