@@ -40,8 +40,21 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     ).select(*schemas.SNAPSHOTS.fieldNames())
 
 
+def spread_for_parsing(snapshots: DataFrame) -> DataFrame:
+    """Give JSON parsing every core when the scan yields fewer splits than that.
+
+    A large landing area yields many splits and is left alone (no shuffle); a
+    small table stored as one row group would otherwise be parsed by one task.
+    """
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() < cores:
+        return snapshots.repartition(cores)
+    return snapshots
+
+
 def parse_documents(snapshots: DataFrame) -> DataFrame:
     """Every snapshot row (copies included) with ``status``, ``n_records`` and the record array."""
+    snapshots = spread_for_parsing(snapshots)
     doc = F.try_parse_json(F.col("payload"))
     records = F.try_variant_get(doc, "$.network.stations", "array<variant>")
     return (
