@@ -95,3 +95,35 @@ def test_no_fold_trains_on_later_rows(spark, sf001):
     got = {r.validate_fold: r.n for r in positioned.groupBy("validate_fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     t = n // 4
     assert got[1] == t and got[2] == t and got[3] == t and got[None] == n - 3 * t
+
+
+def _residual_rows(spark, values):
+    rows = [(f"s{i % 2}", datetime(2026, 3, 11, i), 5, 6, i, False, 48.0, 2.0, 6.0 - v, v, abs(v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(
+        rows,
+        "station_id STRING, hour_timestamp TIMESTAMP, free_bikes_current INT, free_bikes_next_hour INT, hour_of_day INT, "
+        "is_weekend BOOLEAN, latitude DOUBLE, longitude DOUBLE, prediction DOUBLE, residual DOUBLE, abs_residual DOUBLE",
+    )
+
+
+def test_outlier_threshold_fixture(spark):
+    from dockcast.operators import diagnostics
+
+    res = _residual_rows(spark, [1.0, 2.0, -3.0, 10.0])
+    t = diagnostics.outlier_threshold(res).first()
+    assert (t.q1, t.q3, t.iqr, t.threshold) == (1.75, 4.75, 3.0, 9.25)
+    out = diagnostics.residual_outliers(res).collect()
+    assert [r.abs_residual for r in out] == [10.0] and out[0].outlier_count == 1 and out[0].outlier_share == 0.25
+    empty = diagnostics.outlier_threshold(res.limit(0)).first()
+    assert empty.threshold is None
+
+
+def test_top_residuals_rank_and_ties(spark):
+    from dockcast.operators import diagnostics
+
+    values = [1.0] * 30 + [50.0, -50.0, 40.0]
+    res = _residual_rows(spark, values[:24]) .unionByName(_residual_rows(spark, values[24:]).withColumn("station_id", F.lit("s9")))
+    top = diagnostics.top_residuals(diagnostics.residual_outliers(res)).collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    assert [r.abs_residual for r in top][:3] == [50.0, 50.0, 40.0]
+    assert (top[0].station_id, top[0].hour_timestamp) <= (top[1].station_id, top[1].hour_timestamp)
