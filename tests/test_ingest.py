@@ -314,3 +314,48 @@ def test_jobs_match_reference_sql(spark, sf001, job, sql):
     from tests.conftest import assert_same_rows, duck_query
 
     assert_same_rows(job(spark, sf001), duck_query(sf001, getattr(ingest_sql, sql)))
+
+
+def test_landed_json_files_are_read_and_parsed(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.json").write_text(json.dumps({"network": {"id": "net-a", "stations": [BASE_RECORD]}}))
+    (landing / "b.json").write_text("<html>maintenance</html>")
+    docs = snap.read_landed_files(spark, str(landing))
+    got = {r.network_id: (r.status, r.n_records) for r in snap.snapshot_scan(docs).collect()}
+    assert got == {"net-a": ("ok", 1), "": ("bad_document", None)}
+
+
+def test_timestamp_parser_agrees_with_python_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+
+    def piece():
+        date = f"{rng.randint(1990, 2030):04d}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}"
+        time = f"{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}"
+        if rng.random() < 0.7:
+            time += f":{rng.randint(0, 61):02d}"
+            if rng.random() < 0.5:
+                time += "." + "".join(str(rng.randint(0, 9)) for _ in range(rng.randint(1, 7)))
+        zone = rng.choice(["", "Z", f"+{rng.randint(0, 19):02d}:{rng.randint(0, 60):02d}", "-05:30", "+00:00Z", "+0200"])
+        sep = rng.choice(["T", " ", "t", "_"])
+        text = f"{date}{sep}{time}{zone}"
+        return rng.choice([text, text, text, " " + text, text[:10], text[11:]])
+
+    texts = [piece() for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    from dockcast.functions.timestamps import parse_iso_timestamp
+
+    got = [r.p for r in df.select(parse_iso_timestamp(F.col("t")).alias("p")).collect()]
+
+    def python_parse(text):
+        ts = _py_timestamp(text)
+        if ts is None:
+            return None
+        offset = re.search(r"([+-])(\d{2}):(\d{2})$", text)
+        if offset and (int(offset.group(2)) * 60 + int(offset.group(3)) > 18 * 60):
+            return None
+        return ts
+
+    assert got == [python_parse(t) for t in texts]
