@@ -12,6 +12,7 @@ The stored history is then the base table plus every appended folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class IngestResult:
 def ingest_batch(
     snapshots: DataFrame,
     stations: DataFrame,
-    history: DataFrame,
+    history: DataFrame | Callable[[tuple], DataFrame],
     stations_out: str,
     history_out: str,
     quarantine_out: str,
@@ -59,7 +60,9 @@ def ingest_batch(
     failure) replaces its earlier partial output instead of adding to it. A stream
     passes the arrival keys stations were last updated from (``applied_arrivals``)
     and collects this batch's (``arrivals_out``), so that redelivered old documents
-    never overwrite newer station values.
+    never overwrite newer station values. ``history`` may also be a reader taking
+    the (first, last) timestamp of the incoming readings, so that a partitioned
+    store reads only the dates it needs for the anti-join.
     """
     spark = snapshots.sparkSession
     feed = ingest.parse_feed(snapshots, persist=True)
@@ -72,7 +75,8 @@ def ingest_batch(
                 "overwrite"
             ).parquet(arrivals_out)
         span = ingest.reading_time_span(accepted)
-        added = ingest.new_readings(history, accepted, span)
+        stored = history(span) if callable(history) else history
+        added = ingest.new_readings(stored, accepted, span)
         tables.with_date_partition(added).write.mode("overwrite").partitionBy("date").parquet(history_out)
         counts = ingest.summary_counts(feed)
     finally:

@@ -35,17 +35,26 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "availability_history")
 
 
-def read_history_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Union of history parts: a base table and any appended, date-partitioned folders."""
+def read_history_paths(spark: SparkSession, paths: list[str], span: tuple | None = None) -> DataFrame:
+    """Union of history parts: a base table and any appended, date-partitioned folders.
+
+    With ``span`` = (first, last) timestamp only readings inside it are read: the
+    range reaches each Parquet scan as a pushed filter, and on date-partitioned
+    parts the matching ``date`` range prunes whole partitions.
+    """
     parts = []
     for path in paths:
-        if path.endswith(".parquet") or not _is_partitioned(path):
-            reader = spark.read.schema(schemas.HISTORY)
-        else:
-            reader = spark.read.schema(schemas.HISTORY_PARTITIONED)
+        partitioned = not path.endswith(".parquet") and _is_partitioned(path)
+        reader = spark.read.schema(schemas.HISTORY_PARTITIONED if partitioned else schemas.HISTORY)
         if os.path.isdir(path) and not os.listdir(path):
             continue
-        parts.append(reader.parquet(path).select(*schemas.HISTORY.fieldNames()))
+        part = reader.parquet(path)
+        if span is not None:
+            lo, hi = span
+            if partitioned:
+                part = part.filter(F.col("date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+            part = part.filter(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+        parts.append(part.select(*schemas.HISTORY.fieldNames()))
     if not parts:
         return spark.createDataFrame([], schemas.HISTORY)
     return reduce(DataFrame.unionByName, parts)
