@@ -58,6 +58,7 @@ def map_records(exploded: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("position").cast("int").alias("position"),
         "rec",
+        snap.record_text().alias("record"),
         J.as_string(J.field(rec, "id")).alias("station_id"),
         J.as_string(J.field(rec, "name")).alias("name"),
         J.as_double(J.field(rec, "latitude")).alias("latitude"),
@@ -164,7 +165,7 @@ def parse_feed(snapshots: DataFrame, persist: bool = False) -> ParsedFeed:
             "valid_observation",
             "accepted",
             "reject_error",
-            F.when(~F.col("accepted"), F.to_json("rec")).alias("rejected_record"),
+            F.when(~F.col("accepted"), F.col("record")).alias("rejected_record"),
         )
         .dropDuplicates(["snapshot_id", "position"])
     )

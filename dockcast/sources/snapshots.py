@@ -52,13 +52,23 @@ def spread_for_parsing(snapshots: DataFrame) -> DataFrame:
     return snapshots
 
 
+# The station array as JSON texts: numbers keep their written kind (0.0 stays a float).
+RECORD_TEXTS_SCHEMA = "network STRUCT<stations: ARRAY<STRING>>"
+
+
 def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot row (copies included) with ``status``, ``n_records`` and the record array."""
+    """Every snapshot row (copies included) with ``status``, ``n_records`` and the record array.
+
+    ``records`` holds the elements as VARIANT values for typed checks; ``record_texts``
+    holds the same elements as JSON text, used wherever a record is kept raw.
+    """
     snapshots = spread_for_parsing(snapshots)
     doc = F.try_parse_json(F.col("payload"))
     records = F.try_variant_get(doc, "$.network.stations", "array<variant>")
+    texts = F.from_json(F.col("payload"), RECORD_TEXTS_SCHEMA).getField("network").getField("stations")
     return (
         snapshots.withColumn(RECORDS, records)
+        .withColumn("record_texts", F.when(F.col(RECORDS).isNotNull(), texts))
         .withColumn("status", F.when(F.col(RECORDS).isNotNull(), F.lit("ok")).otherwise(F.lit("bad_document")))
         .withColumn("n_records", F.size(RECORDS).cast("int"))
         .withColumn("n_records", F.when(F.col(RECORDS).isNotNull(), F.col("n_records")))
@@ -79,14 +89,22 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col(RECORDS).isNotNull()).select(
         "snapshot_id",
         "fetched_at",
+        "record_texts",
         F.posexplode(RECORDS).alias("position", "rec"),
     )
 
 
+def record_text() -> F.Column:
+    """The element as JSON text: its own text for objects and arrays, else the VARIANT's JSON."""
+    text = F.element_at(F.col("record_texts"), F.col("position") + 1)
+    structured = F.substring(text, 1, 1).isin("{", "[") & F.schema_of_variant(F.col("rec")).rlike("^(OBJECT|ARRAY)")
+    return F.when(structured, text).otherwise(F.to_json(F.col("rec")))
+
+
 def snapshot_explode(snapshots: DataFrame) -> DataFrame:
     """Flattened records of distinct deliveries, each as JSON text."""
     return (
         explode_records(parse_documents(snapshots))
-        .select("snapshot_id", "fetched_at", F.col("position").cast("int"), F.to_json("rec").alias("record"))
+        .select("snapshot_id", "fetched_at", F.col("position").cast("int"), record_text().alias("record"))
         .dropDuplicates(["snapshot_id", "position"])
     )

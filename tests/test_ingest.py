@@ -359,3 +359,13 @@ def test_timestamp_parser_agrees_with_python_on_random_texts(spark):
         return ts
 
     assert got == [python_parse(t) for t in texts]
+
+
+def test_record_text_keeps_json_values_and_kinds(spark):
+    # Made-up records with float-looking whole numbers, unicode and odd elements.
+    recs = [dict(BASE_RECORD, latitude=0.0, longitude=0.0, name="Gare é東 \U0001F6B2"), "text", 5, None, [1, 2.0]]
+    rows = snap.snapshot_explode(_snapshots(spark, [_doc(recs)])).orderBy("position").collect()
+    parsed = [json.loads(r.record) for r in rows]
+    assert parsed == recs
+    assert [type(v) for v in parsed[0].values()] == [type(v) for v in recs[0].values()]
+    assert isinstance(parsed[4][1], float)
