@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions import calendar
@@ -112,6 +112,40 @@ def station_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
+def capacity_changes(hourly: DataFrame) -> DataFrame:
+    """Hours where a station's dock total (free bikes plus empty slots) differs from its
+    previous observed hour with a known total.
+
+    A changed total is not demand: it marks docks going out of service, coming back or
+    being added. The window runs on the hourly state, which holds at most one row per
+    station and hour, so a busy station adds hours to its window, not raw readings.
+    """
+    known = hourly.select(
+        "station_id", "hour_timestamp", (F.col("free_bikes") + F.col("empty_slots")).alias("capacity")
+    ).filter(F.col("capacity").isNotNull())
+    by_station = Window.partitionBy("station_id").orderBy("hour_timestamp")
+    return (
+        known.withColumns(
+            {
+                "previous_hour_timestamp": F.lag("hour_timestamp").over(by_station),
+                "previous_capacity": F.lag("capacity").over(by_station),
+            }
+        )
+        .filter(F.col("previous_capacity").isNotNull() & (F.col("capacity") != F.col("previous_capacity")))
+        .select(
+            "station_id",
+            "hour_timestamp",
+            "previous_hour_timestamp",
+            F.col("previous_capacity").cast("int").alias("previous_capacity"),
+            F.col("capacity").cast("int").alias("capacity"),
+            (F.col("capacity") - F.col("previous_capacity")).cast("int").alias("capacity_change"),
+            ((F.unix_timestamp("hour_timestamp") - F.unix_timestamp("previous_hour_timestamp")) / 3600)
+            .cast("int")
+            .alias("hours_since_previous"),
+        )
+    )
+
+
 def station_active_days(windowed: DataFrame) -> DataFrame:
     return windowed.groupBy("station_id").agg(F.count_distinct(F.to_date("hour_timestamp")).alias("active_days"))
 

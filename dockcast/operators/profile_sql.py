@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the profile, split and persistence jobs, used by the tests."""
 
-from dockcast.operators.features_sql import LABELLED_CTE
+from dockcast.operators.features_sql import HOURLY_CTE, LABELLED_CTE
 
 # Per-station measures in long form (measure, station_id, value).
 MEASURES_CTE = (
@@ -252,3 +252,26 @@ SELECT 'persistence' AS model_name, count(*) AS rows,
          WHEN sum(power(free_bikes_next_hour - free_bikes_current, 2)) = 0 THEN 1.0 ELSE 0.0 END AS r2
 FROM val"""
 )
+
+# Consecutive hours of a station with a known dock total, where the total changes.
+STATION_CAPACITY_CHANGES_SQL = (
+    "WITH"
+    + HOURLY_CTE
+    + """,
+known AS (
+    SELECT station_id, hour_timestamp, free_bikes + empty_slots AS capacity
+    FROM hourly WHERE free_bikes IS NOT NULL AND empty_slots IS NOT NULL
+),
+paired AS (
+    SELECT station_id, hour_timestamp, capacity,
+        LAG(hour_timestamp) OVER (PARTITION BY station_id ORDER BY hour_timestamp) AS previous_hour_timestamp,
+        LAG(capacity) OVER (PARTITION BY station_id ORDER BY hour_timestamp) AS previous_capacity
+    FROM known
+)
+SELECT station_id, hour_timestamp, previous_hour_timestamp,
+    CAST(previous_capacity AS INTEGER) AS previous_capacity, CAST(capacity AS INTEGER) AS capacity,
+    CAST(capacity - previous_capacity AS INTEGER) AS capacity_change,
+    CAST(date_diff('hour', previous_hour_timestamp, hour_timestamp) AS INTEGER) AS hours_since_previous
+FROM paired
+WHERE previous_capacity IS NOT NULL AND capacity <> previous_capacity"""
+)

@@ -22,6 +22,12 @@ def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.windowed_labelled(tables.read_history(spark, data_dir), tables.read_stations(spark, data_dir))
 
 
+def station_capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dock-total changes per station over the whole stored history."""
+    ensure_utc(spark)
+    return profile.capacity_changes(features.hourly_state(tables.read_history(spark, data_dir)))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dataset_overview(_labelled(spark, data_dir), _windowed(spark, data_dir))
 

@@ -29,6 +29,7 @@ CASES = [
     (jobs.describe_station_measures, "DESCRIBE_STATION_MEASURES_SQL"),
     (jobs.histograms, "HISTOGRAMS_SQL"),
     (jobs.transition_density, "TRANSITION_DENSITY_SQL"),
+    (jobs.station_capacity_changes, "STATION_CAPACITY_CHANGES_SQL"),
     (evaluation.chronological_split, "CHRONOLOGICAL_SPLIT_SQL"),
     (evaluation.development_set, "DEVELOPMENT_SET_SQL"),
     (evaluation.time_series_folds, "TIME_SERIES_FOLDS_SQL"),
@@ -106,3 +107,41 @@ def test_approx_quartiles_within_rank_bound(spark, sf001):
             target = p * n
             nearest = min(max(target, lo), hi)
             assert q in vs and abs(nearest - target) <= 0.01 * n + 1
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    import os
+
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
+def test_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck_query(odd_dir, getattr(profile_sql, sql)))
+
+
+def test_capacity_changes_fixture(spark):
+    # One station: total 20, 20, (unknown), 22 after a gap, 18; a second station never changes.
+    rows = [
+        ("s1", datetime(2026, 3, 2, 0, 10), 5, 15),
+        ("s1", datetime(2026, 3, 2, 1, 10), 8, 12),
+        ("s1", datetime(2026, 3, 2, 2, 10), None, 12),
+        ("s1", datetime(2026, 3, 2, 5, 10), 10, 12),
+        ("s1", datetime(2026, 3, 2, 6, 10), 10, 8),
+        ("s2", datetime(2026, 3, 2, 0, 10), 1, 9),
+        ("s2", datetime(2026, 3, 2, 1, 10), 9, 1),
+    ]
+    from dockcast import schemas
+    from dockcast.operators import features
+
+    hourly = features.hourly_state(spark.createDataFrame(rows, schemas.HISTORY))
+    got = [
+        (r.station_id, r.hour_timestamp.hour, r.previous_hour_timestamp.hour, r.previous_capacity, r.capacity,
+         r.capacity_change, r.hours_since_previous)
+        for r in profile.capacity_changes(hourly).orderBy("station_id", "hour_timestamp").collect()
+    ]
+    assert got == [("s1", 5, 1, 20, 22, 2, 4), ("s1", 6, 5, 22, 18, -4, 1)]
