@@ -27,6 +27,7 @@ from dockcast.operators.modeling import predict
 
 LAGS = (1, 2, 3)
 MAX_PRUNING_DAYS = 1000
+MAX_PRUNING_RANGES = 16
 VECTOR_FEATURES = [
     "free_bikes_current",
     "empty_slots_current",
@@ -111,15 +112,33 @@ def history_days(offsets: DataFrame) -> list:
     return sorted(r.d for r in rows if r.d is not None)
 
 
+def day_ranges(days: list, max_ranges: int = MAX_PRUNING_RANGES) -> list:
+    """Sorted days merged into half-open ``[start, end)`` ranges of consecutive days.
+
+    Beyond ``max_ranges`` ranges the single span from the first to the last day is
+    returned instead: the filter only prunes, the join still picks the exact hours,
+    and a short predicate costs far less per row than a long OR chain.
+    """
+    ranges: list = []
+    for d in sorted(set(days)):
+        start = datetime(d.year, d.month, d.day)
+        if ranges and ranges[-1][1] == start:
+            ranges[-1] = (ranges[-1][0], start + timedelta(days=1))
+        else:
+            ranges.append((start, start + timedelta(days=1)))
+    if len(ranges) > max_ranges:
+        return [(ranges[0][0], ranges[-1][1])]
+    return ranges
+
+
 def restrict_to_days(history: DataFrame, days: list) -> DataFrame:
-    """Readings on the given days only (an OR of day ranges, pushed to the scan)."""
+    """Readings on the given days only (an OR of merged day ranges, pushed to the scan)."""
     if not days:
         return history
     ts = F.col("timestamp")
     cond = None
-    for d in days:
-        start = datetime(d.year, d.month, d.day)
-        one = (ts >= F.lit(start)) & (ts < F.lit(start + timedelta(days=1)))
+    for start, end in day_ranges(days):
+        one = (ts >= F.lit(start)) & (ts < F.lit(end))
         cond = one if cond is None else cond | one
     return history.filter(cond)
 

@@ -137,3 +137,25 @@ def test_saved_model_round_trip(spark, tmp_path):
     a = [r.prediction for r in model.transform(train).orderBy("hour_of_day", "free_bikes_current").collect()]
     b = [r.prediction for r in again.transform(train).orderBy("hour_of_day", "free_bikes_current").collect()]
     assert a == b
+
+
+def test_day_ranges_merge_consecutive_days():
+    from datetime import date
+
+    days = [date(2026, 3, 3), date(2026, 3, 1), date(2026, 3, 2), date(2026, 3, 5), date(2026, 3, 5)]
+    assert scoring.day_ranges(days) == [
+        (datetime(2026, 3, 1), datetime(2026, 3, 4)),
+        (datetime(2026, 3, 5), datetime(2026, 3, 6)),
+    ]
+    # Past the range limit the filter widens to one span; it still holds every day.
+    assert scoring.day_ranges(days, max_ranges=1) == [(datetime(2026, 3, 1), datetime(2026, 3, 6))]
+    assert scoring.day_ranges([]) == []
+
+
+def test_restrict_to_days_keeps_whole_days(spark):
+    from datetime import date
+
+    rows = [("s1", datetime(2026, 3, d, h, 59), 1, 1) for d in (1, 2, 3, 4) for h in (0, 23)]
+    history = spark.createDataFrame(rows, schemas.HISTORY)
+    kept = scoring.restrict_to_days(history, [date(2026, 3, 2), date(2026, 3, 4)])
+    assert sorted(r.timestamp.day for r in kept.collect()) == [2, 2, 4, 4]
