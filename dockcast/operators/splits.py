@@ -67,8 +67,13 @@ class EmptySplitError(ValueError):
     """Raised when the dataset, the development set or the test set is empty."""
 
 
-def development_set(rows: DataFrame, train_end=DEFAULTS.train_end, val_end=DEFAULTS.val_end) -> DataFrame:
-    """Train plus validation rows; fails when the data, the development set or the test set is empty."""
+def development_set_and_size(
+    rows: DataFrame, train_end=DEFAULTS.train_end, val_end=DEFAULTS.val_end
+) -> tuple[DataFrame, int]:
+    """Train plus validation rows and their count, taken from the split report.
+
+    Fails when the data, the development set or the test set is empty.
+    """
     report = {r.split: r.rows for r in chronological_split(rows, train_end, val_end).collect()}
     total = sum(report.values())
     if total == 0:
@@ -77,7 +82,12 @@ def development_set(rows: DataFrame, train_end=DEFAULTS.train_end, val_end=DEFAU
         raise EmptySplitError("the development set is empty")
     if report["test"] == 0:
         raise EmptySplitError("the test set is empty")
-    return split_rows(rows, "dev", train_end, val_end)
+    return split_rows(rows, "dev", train_end, val_end), report["train"] + report["val"]
+
+
+def development_set(rows: DataFrame, train_end=DEFAULTS.train_end, val_end=DEFAULTS.val_end) -> DataFrame:
+    """Train plus validation rows; fails when the data, the development set or the test set is empty."""
+    return development_set_and_size(rows, train_end, val_end)[0]
 
 
 def with_positions(rows: DataFrame) -> DataFrame:
@@ -102,10 +112,15 @@ def fold_bounds(n: int, k: int = DEFAULTS.folds) -> list[tuple[int, int, int]]:
     return [(i, n - (k - i + 1) * t, n - (k - i) * t) for i in range(1, k + 1)]
 
 
-def time_series_folds(rows: DataFrame, k: int = DEFAULTS.folds) -> tuple[DataFrame, list[tuple[int, int, int]]]:
-    """Positions and the validating fold of each row (null for train-only rows), with fold bounds."""
+def time_series_folds(
+    rows: DataFrame, k: int = DEFAULTS.folds, n: int | None = None
+) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """Positions and the validating fold of each row (null for train-only rows), with fold bounds.
+
+    ``n`` is the number of rows when the caller already knows it; otherwise it is counted.
+    """
     positioned = with_positions(rows)
-    bounds = fold_bounds(rows.count(), k)
+    bounds = fold_bounds(rows.count() if n is None else n, k)
     fold = F.lit(None).cast("int")
     for i, lo, hi in reversed(bounds):
         fold = F.when((F.col("position") >= lo) & (F.col("position") < hi), F.lit(i)).otherwise(fold)

@@ -31,7 +31,8 @@ def development_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    folded, _ = splits.time_series_folds(splits.development_set(_training(spark, data_dir)))
+    dev, n = splits.development_set_and_size(_training(spark, data_dir))
+    folded, _ = splits.time_series_folds(dev, n=n)
     return folded.select("station_id", "hour_timestamp", "position", "validate_fold")
 
 
