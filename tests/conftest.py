@@ -43,6 +43,15 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
 def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

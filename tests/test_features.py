@@ -83,30 +83,35 @@ def test_window_prefilter_matches_unrestricted_plan(spark, sf001):
     assert prefiltered.exceptAll(direct).count() == 0
 
 
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        ("table_scan", "TABLE_SCAN_SQL"),
-        ("integrity_check", "INTEGRITY_CHECK_SQL"),
-        ("hourly_state", "HOURLY_STATE_SQL"),
-        ("enrich_location", "ENRICH_LOCATION_SQL"),
-        ("calendar_features", "CALENDAR_FEATURES_SQL"),
-        ("lead_target", "LEAD_TARGET_SQL"),
-        ("labelled_dataset", "LABELLED_DATASET_SQL"),
-        ("continuous_window", "CONTINUOUS_WINDOW_SQL"),
-        ("lag_features", "LAG_FEATURES_SQL"),
-        ("delta_features", "DELTA_FEATURES_SQL"),
-        ("capacity_feature", "CAPACITY_FEATURE_SQL"),
-        ("training_dataset", "TRAINING_DATASET_SQL"),
-        ("feature_matrix", "FEATURE_MATRIX_SQL"),
-    ],
-)
+FEATURE_CASES = [
+    ("table_scan", "TABLE_SCAN_SQL"),
+    ("integrity_check", "INTEGRITY_CHECK_SQL"),
+    ("hourly_state", "HOURLY_STATE_SQL"),
+    ("enrich_location", "ENRICH_LOCATION_SQL"),
+    ("calendar_features", "CALENDAR_FEATURES_SQL"),
+    ("lead_target", "LEAD_TARGET_SQL"),
+    ("labelled_dataset", "LABELLED_DATASET_SQL"),
+    ("continuous_window", "CONTINUOUS_WINDOW_SQL"),
+    ("lag_features", "LAG_FEATURES_SQL"),
+    ("delta_features", "DELTA_FEATURES_SQL"),
+    ("capacity_feature", "CAPACITY_FEATURE_SQL"),
+    ("training_dataset", "TRAINING_DATASET_SQL"),
+    ("feature_matrix", "FEATURE_MATRIX_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEATURE_CASES)
 def test_feature_jobs_match_reference_sql(spark, sf001, job, sql):
     got = getattr(jobs, job)(spark, sf001)
     expected = duck_query(sf001, getattr(features_sql, sql))
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("job,sql", FEATURE_CASES)
+def test_feature_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(getattr(jobs, job)(spark, odd_dir), duck_query(odd_dir, getattr(features_sql, sql)))
+
+
 def test_training_rows_independent_of_partitioning(spark, sf001):
     history, stations = jobs._inputs(spark, sf001)
     a = features.training_dataset(history, stations)

@@ -316,6 +316,14 @@ def test_jobs_match_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_query(sf001, getattr(ingest_sql, sql)))
 
 
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[1] for c in SQL_CASES])
+def test_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    from dockcast.operators import ingest_sql
+    from tests.conftest import assert_same_rows, duck_query
+
+    assert_same_rows(job(spark, odd_dir), duck_query(odd_dir, getattr(ingest_sql, sql)))
+
+
 def test_landed_json_files_are_read_and_parsed(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -109,16 +109,6 @@ def test_approx_quartiles_within_rank_bound(spark, sf001):
             assert q in vs and abs(nearest - target) <= 0.01 * n + 1
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    import os
-
-    path = os.path.join(data_root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows copy of the tables")
-    return path
-
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 def test_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_query(odd_dir, getattr(profile_sql, sql)))

@@ -31,6 +31,11 @@ def test_jobs_match_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_query(sf001, getattr(scoring_sql, sql)))
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
+def test_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck_query(odd_dir, getattr(scoring_sql, sql)))
+
+
 def _requests(spark, rows):
     return spark.createDataFrame(rows, schemas.STATE_REQUESTS)
 
