@@ -164,3 +164,25 @@ def test_restrict_to_days_keeps_whole_days(spark):
     history = spark.createDataFrame(rows, schemas.HISTORY)
     kept = scoring.restrict_to_days(history, [date(2026, 3, 2), date(2026, 3, 4)])
     assert sorted(r.timestamp.day for r in kept.collect()) == [2, 2, 4, 4]
+
+
+def test_day_ranges_cover_exactly_the_days():
+    import random
+    from datetime import date
+
+    rng = random.Random(7)
+    for _ in range(200):
+        days = [date(2026, 1, 1) + timedelta(days=rng.randrange(60)) for _ in range(rng.randrange(1, 40))]
+        for cap in (1, 3, 16):
+            ranges = scoring.day_ranges(days, max_ranges=cap)
+            covered = set()
+            for start, end in ranges:
+                d = start
+                while d < end:
+                    covered.add(d.date())
+                    d += timedelta(days=1)
+            assert set(days) <= covered
+            assert min(covered) == min(days) and max(covered) == max(days)
+            if len(ranges) > 1 or cap >= len(set(days)):
+                assert covered == set(days)
+            assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
