@@ -66,6 +66,22 @@ def work_dir(spark: SparkSession) -> str:
     return _strip_scheme(sc.getCheckpointDir() or scratch)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, the same in every application.
+
+    This is ``spark.checkpoint.dir`` as configured, scheme included, without the random
+    subfolder that Spark adds for its own checkpoints. Only a local session may leave the
+    setting out; it then gets one scratch folder for its lifetime.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        configured = tempfile.mkdtemp(prefix="dockcast-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured.rstrip("/")
+
+
 def _strip_scheme(path: str) -> str:
     if path.startswith("file:"):
         path = path[len("file:"):]
