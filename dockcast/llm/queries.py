@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import lattice, simhash, syncmers, token_files, toxicity, wordpiece
+from dockcast.llm import lattice, mixing, outliers, packing, secret_scan, simhash, syncmers, token_files, toxicity, wordpiece
 from dockcast.llm.tables import read_table
 
 END_ID = 2
 SHINGLE_WORDS, MOST_BITS = 4, 4
+SHARDS = 24
+MIXTURE_WEIGHTS = {
+    "domain": {"note": 0.2, "article": 0.6, "book": 0.2},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1},
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,3 +56,29 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sampled SentencePiece segmentation of every document."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         return lattice.sampled_pieces(read_table(spark, data_dir, "documents"), file.read())
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return outliers.quality(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as spans."""
+    return secret_scan.secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document; equal texts stay together."""
+    return packing.shards(read_table(spark, data_dir, "documents"), SHARDS)
+
+
+def text_form() -> Column:
+    """The domain of a document: the table names none, so the length of its text stands in."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return F.when(length < 1_000, "note").when(length < 10_000, "article").otherwise("book")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a training mixture of set weights holds every document."""
+    return mixing.mixture(read_table(spark, data_dir, "documents"), text_form(), MIXTURE_WEIGHTS)
