@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_START = "▁"
-TEXTS_AT_ONCE = 4_000_000  # characters
-LATTICE_AT_ONCE = 250_000  # characters of distinct words
+TEXTS_AT_ONCE = 12_000_000  # bytes
+LATTICE_AT_ONCE = 20_000  # characters of distinct words
 UNKNOWN_WEIGHT = 1e-6
 SMALL = 1e-200
 
@@ -54,9 +54,9 @@ class PieceLattice:
         self.bytes = {int(text[i][3:5], 16): i for i in ids if loaded.is_byte(i)}
         kept = [i for i in ids if not (loaded.is_byte(i) or loaded.is_control(i) or loaded.is_unknown(i)) and WORD_START not in text[i][1:]]
         kept.sort(key=lambda i: (-loaded.get_score(i), i))
-        self.raw = [b""] * self.size
+        raw = [b""] * self.size
         for value, i in self.bytes.items():
-            self.raw[i] = bytes([value])
+            raw[i] = bytes([value])
         # the trie: a node's children by character class, its piece and that piece's weight
         self.char_class = np.zeros(0x110000, np.int64)
         steps: dict[tuple[int, int], int] = {}
@@ -64,7 +64,7 @@ class PieceLattice:
         for rank, i in enumerate(kept):
             # a space stands for the mark, as words hold none while a text may hold the mark itself
             written, node = text[i].replace(WORD_START, " "), 0
-            self.raw[i] = written.encode()
+            raw[i] = written.encode()
             for code in map(ord, written):
                 if not self.char_class[code]:
                     self.char_class[code], classes = classes, classes + 1
@@ -78,12 +78,20 @@ class PieceLattice:
         self.classes = classes
         ordered = sorted((node * classes + kind, to) for (node, kind), to in steps.items())
         self.step_keys, self.step_to = np.array(ordered, np.int64).T.copy()
+        self.first_steps = self.step_to[np.searchsorted(self.step_keys, np.arange(classes))]
         self.piece_of, self.weight_of = np.array(piece_of, np.int32), np.array(weight_of)
         self.longest = max(len(text[i]) for i in kept)
+        self.raw_bytes, self.raw_widths = np.frombuffer(b"".join(raw), np.uint8), np.array([len(x) for x in raw])
+        self.raw_begins = np.cumsum(self.raw_widths) - self.raw_widths
 
-    def decode(self, ids: list[int]) -> str:
-        raw = self.raw
-        return b"".join([raw[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts whose ids end at ``ends``; each starts with a mark that is no part of it."""
+        widths = self.raw_widths[ids]
+        after = np.concatenate([[0], np.cumsum(widths)])
+        places = np.arange(after[-1]) + np.repeat(self.raw_begins[ids] - after[:-1], widths)
+        joined = self.raw_bytes[places].tobytes()
+        cuts = [0, *after[ends].tolist()]
+        return [joined[a + 1 : b].decode("utf-8", "surrogatepass") for a, b in zip(cuts, cuts[1:])]
 
     def _pieces_by_end(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weight and id of the piece that ends at each character, by length less one."""
@@ -92,14 +100,16 @@ class PieceLattice:
         kinds = self.char_class[codes]
         unknown = np.flatnonzero(kinds == 0)
         weights[unknown, 0], pieces[unknown, 0] = UNKNOWN_WEIGHT, self.size + codes[unknown]
-        begin, node = np.flatnonzero(kinds), 0
+        begin = np.flatnonzero(kinds)
+        node = self.first_steps[kinds[begin]]  # every known character is a piece
         for length in range(self.longest):
-            begin_in = begin + length < len(codes)
-            begin, node = begin[begin_in], node[begin_in] if length else 0
-            wanted = node * self.classes + kinds[begin + length]
-            at = np.minimum(np.searchsorted(self.step_keys, wanted), len(self.step_keys) - 1)
-            on = self.step_keys[at] == wanted
-            begin, node = begin[on], self.step_to[at[on]]
+            if length:
+                inside = begin + length < len(codes)
+                begin, node = begin[inside], node[inside]
+                wanted = node * self.classes + kinds[begin + length]
+                at = np.minimum(np.searchsorted(self.step_keys, wanted), len(self.step_keys) - 1)
+                on = self.step_keys[at] == wanted
+                begin, node = begin[on], self.step_to[at[on]]
             whole = self.piece_of[node] >= 0
             ends = begin[whole] + length
             weights[ends, length], pieces[ends, length] = self.weight_of[node[whole]], self.piece_of[node[whole]]
@@ -131,7 +141,7 @@ class PieceLattice:
         end, length = np.nonzero(pieces >= 0)
         keys = end + summed[end, length]
         keys[np.flatnonzero(np.diff(end, append=-1))] = np.arange(len(codes)) + 1.0
-        return keys, length + 1, pieces[end, length]
+        return keys, (length + 1).astype(np.int16), pieces[end, length]
 
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled ids of all texts in a row, and where each text's ids end."""
@@ -209,7 +219,7 @@ def sampled_pieces(docs: DataFrame, model: bytes, seed: int = 0, sharpness: floa
                     seeds = pc.fill_null(part.column("doc_id"), -1).to_numpy().astype(np.uint64) * np.uint64(0xA24BAED4963EE407) + np.uint64(seed)
                     ids, ends = lattice.sample(texts, seeds)
                     arrays = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-                    same = [lattice.decode(one) == text for one, text in zip(arrays.to_pylist(), texts.to_pylist())]
+                    same = [decoded == text for decoded, text in zip(lattice.decode(ids, ends), texts.to_pylist())]
                     counts = np.diff(ends, prepend=0)
                     yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts), arrays, pa.array(same)], ["doc_id", "n_pieces", "ids", "lossless"])
 

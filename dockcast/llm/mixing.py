@@ -53,7 +53,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         nodes = nodes.select(*[F.col(c).alias(f"__{c}") for c in node], F.least(F.col("supply").cast("double"), line * F.col("weight")).alias("__budget"))
         same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in node]
         known = known.join(nodes, same).withColumn("budget", F.col("__budget")).select(*leaves.columns, "budget")
-        known = stored(known, "budgets")
+        known = stored(known, "budgets", small=True)
     return known
 
 
@@ -67,13 +67,13 @@ def _plan(rows: DataFrame, levels: list[str], weights: dict, share: float, epoch
 
     The cut is found digit by digit from token sums, so no leaf is ever sorted.
     """
-    leaves = stored(rows.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens")), "leaves").where("tokens > 0")
+    leaves = stored(rows.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens")), "leaves", small=True).where("tokens > 0")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     planned = leaf_budgets(leaves.withColumn("supply", F.col("tokens") * epochs), levels, weights, F.lit(share * total))
     whole = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
     plan = planned.select(*levels, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest"), F.lit(0).cast("long").alias("cut"))
     for done in range(ROUNDS):
-        plan = stored(plan, "mixing-plan")
+        plan = stored(plan, "mixing-plan", small=True)
         step = 1 << (KEY_BITS - DIGIT_BITS * (done + 1))
         keyed = _with_plan(rows, plan, levels).withColumn("digit", F.floor((_key(seed, F.col("whole")) - F.col("cut")) / step))
         sums = keyed.where((F.col("digit") >= 0) & (F.col("digit") < 1 << DIGIT_BITS)).groupBy(*levels, "digit").agg(F.sum("n_tokens").alias("tokens"))
@@ -85,7 +85,7 @@ def _plan(rows: DataFrame, levels: list[str], weights: dict, share: float, epoch
         plan = plan.join(ends, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in levels], "left")
         cut = F.col("cut") + F.coalesce(F.col("end.digit"), F.lit(1 << DIGIT_BITS)) * step
         plan = plan.select(*levels, "whole", (F.col("rest") - F.coalesce(F.col("end.taken"), F.lit(0))).alias("rest"), cut.alias("cut"))
-    return stored(plan, "mixing-plan")
+    return stored(plan, "mixing-plan", small=True)
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame, levels: list[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def _with_stratum(rows: DataFrame) -> DataFrame:
     small = F.when(F.col("count") < LEAST_ROWS, F.col("count"))
     in_language = F.sum(small).over(Window.partitionBy("lang"))
     stratum = F.when(small.isNull(), pair).when(in_language >= LEAST_ROWS, F.to_json(F.struct("lang"))).otherwise("all others")
-    named = stored(sizes.select(pair.alias("pair"), stratum.alias("stratum")), "strata")
+    named = stored(sizes.select(pair.alias("pair"), stratum.alias("stratum")), "strata", small=True)
     return rows.withColumn("pair", pair).join(named, "pair").drop("pair")
 
 
@@ -111,7 +111,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
         (F.covar_pop(a, b) * CORE_FACTOR + (LEAST_SPREAD[a] ** 2 if a == b else 0.0)).alias(f"cov_{MEASURES.index(a)}_{MEASURES.index(b)}")
         for a, b in combinations_with_replacement(MEASURES, 2)
     ]
-    return stored(_factored(rows.groupBy("stratum").agg(*centre, *spread)), "estimates")
+    return stored(_factored(rows.groupBy("stratum").agg(*centre, *spread)), "estimates", small=True)
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -130,15 +130,15 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     Starts from the medians and median deviations and repeats concentration steps: take the
     rows nearest to the centre, estimate anew. Each step can only lower the determinant.
     """
-    medians = stored(rows.groupBy("stratum").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"centre_{i}") for i, m in enumerate(MEASURES)]), "medians")
+    medians = stored(rows.groupBy("stratum").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"centre_{i}") for i, m in enumerate(MEASURES)]), "medians", small=True)
     off = [F.percentile_approx(F.abs(F.col(m) - F.col(f"centre_{i}")), 0.5, 1000).alias(f"off_{i}") for i, m in enumerate(MEASURES)]
     start = medians.join(rows.join(medians, "stratum").groupBy("stratum").agg(*off), "stratum")
     for i, j in combinations_with_replacement(range(len(MEASURES)), 2):
         start = start.withColumn(f"cov_{i}_{j}", (1.4826 * F.col(f"off_{i}")) ** 2 + LEAST_SPREAD[MEASURES[i]] ** 2 if i == j else F.lit(0.0))
-    estimates = stored(_factored(start), "estimates")
+    estimates = stored(_factored(start), "estimates", small=True)
     for _ in range(STEPS):
         placed = _with_distance(rows, estimates)
-        limits = stored(placed.groupBy("stratum").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "limits")
+        limits = stored(placed.groupBy("stratum").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "limits", small=True)
         estimates = _estimates(placed.join(limits, "stratum").where("distance <= limit"))
     return _with_distance(rows, estimates)
 

@@ -65,7 +65,7 @@ def shards(docs: DataFrame, count: int) -> DataFrame:
     total = rows.agg(F.sum("size")).first()[0] or 0
     unit = total // (count * BUNDLES_PER_SHARD) + 1
     # groups of a unit or more: at most count * BUNDLES_PER_SHARD of them, as they share the total
-    large = stored(rows.groupBy("text_key").agg(F.sum("size").alias("group_size")).where(F.col("group_size") >= unit), "large-groups")
+    large = stored(rows.groupBy("text_key").agg(F.sum("size").alias("group_size")).where(F.col("group_size") >= unit), "large-groups", small=True)
     bundles = count * BUNDLES_PER_SHARD
     # a large group's item is numbered beyond the bundles
     large = large.select("text_key", "group_size", (bundles + F.row_number().over(Window.orderBy("text_key")) - 1).alias("large_item"))

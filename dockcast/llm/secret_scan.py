@@ -144,6 +144,10 @@ def _scanned(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), fixed.alias("fixed"), tokens.alias("tokens")), "secret-spans")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("fixed", lambda span: span["kind"] == kind))
+
+
 def secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` of every document.
 
@@ -151,7 +155,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     that of the fixed patterns' spans. Null and empty texts have none.
     """
     found = _scanned(docs)
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_count(k).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     spans = _spans(F.col("fixed"), F.col("tokens"), _limits(found))
     return found.select("doc_id", *counts, F.sha2(_written(F.col("fixed")), 256).alias("base_sha256"), _written(spans).alias("spans"))
 

@@ -20,10 +20,14 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, which ends its lineage there."""
+def stored(df: DataFrame, job: str, small: bool = False) -> DataFrame:
+    """``df`` written to the shared folder and read back, which ends its lineage there.
+
+    A ``small`` table, of a size that doesn't follow the rows, becomes one file. Its size is
+    then known well enough for joins to broadcast it.
+    """
     path = new_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    (df.repartition(1) if small else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
