@@ -76,19 +76,22 @@ def _margins(bias, weights, factors, row, at, rows):
     return bias + np.bincount(row, weights[at], rows) + ((sums**2).sum(axis=1) - squares) / 2, sums
 
 
-def _telling_terms(row: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Terms whose documents have another share of positive labels than chance would explain."""
-    distinct, at = np.unique(term, return_inverse=True)
-    docs = np.bincount(at).astype(float)
-    toxic = np.bincount(at, labels[row])
-    share = min(max(labels.mean(), 1e-6), 1 - 1e-6)
+def _telling_terms(term: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Terms whose documents have another share of positive labels than chance would explain.
+
+    ``term`` has each document's distinct terms, ``toxic`` the label of the document.
+    """
+    docs = np.bincount(term, minlength=1 << HASH_BITS)
+    positive = np.bincount(term[toxic], minlength=1 << HASH_BITS)
+    seen = np.flatnonzero(docs)
+    docs, positive = docs[seen].astype(float), positive[seen].astype(float)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(toxic * np.log(toxic / docs / share)) + np.nan_to_num((docs - toxic) * np.log((1 - toxic / docs) / (1 - share)))
-    return distinct[2 * gain > 2 * np.log(max(len(distinct), 2))]
+        gain = np.nan_to_num(positive * np.log(positive / docs / share)) + np.nan_to_num((docs - positive) * np.log((1 - positive / docs) / (1 - share)))
+    return seen[gain > np.log(max(len(seen), 2))]
 
 
-def fit(row: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
-    """Fits by full-batch Adam on the logistic loss. ``row, term`` are distinct pairs.
+def fit(documents: pa.ListArray, labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
+    """Fits by full-batch Adam on the logistic loss, given each document's distinct terms.
 
     Without labels, or without telling terms, the model scores every text by the share of
     positive labels alone (a half, if there are no labels).
@@ -96,9 +99,12 @@ def fit(row: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 0) ->
     rows = len(labels)
     labels = labels.astype(float)
     share = (labels.sum() + 0.5) / (rows + 1)
-    terms = _telling_terms(row, term, labels) if rows else np.zeros(0, np.int64)
-    kept = np.isin(term, terms)
-    row, at = row[kept], np.searchsorted(terms, term[kept])
+    term, lengths = pc.list_flatten(documents).to_numpy(), pc.list_value_length(documents).to_numpy()
+    terms = _telling_terms(term, np.repeat(labels > 0, lengths), share)
+    is_telling = np.zeros(1 << HASH_BITS, bool)
+    is_telling[terms] = True
+    kept = np.flatnonzero(is_telling[term])
+    row, at = np.searchsorted(np.cumsum(lengths), kept, side="right"), np.searchsorted(terms, term[kept])
     rng = np.random.default_rng(seed)
     values = [np.array([np.log(share / (1 - share))]), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
@@ -139,9 +145,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             ends = np.searchsorted(row, np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(term, pa.int32()))], ["toxic", "terms"])
 
-    found = sampled.select("toxic", "text").mapInArrow(of_batches, "toxic int, terms array<int>").toArrow().combine_chunks()
-    terms = found.column("terms").combine_chunks() if len(found) else pa.array([], pa.list_(pa.int32()))
-    return fit(pc.list_parent_indices(terms).to_numpy().astype(np.int64), pc.list_flatten(terms).to_numpy().astype(np.int64), found.column("toxic").to_numpy())
+    found = sampled.select("toxic", "text").mapInArrow(of_batches, "toxic int, terms array<int>").toArrow()
+    terms = pa.chunked_array(found.column("terms").chunks, pa.list_(pa.int32())).combine_chunks()
+    return fit(terms, found.column("toxic").to_numpy())
 
 
 def _with_scores(docs: DataFrame, model: FactorizationMachine, column: str) -> DataFrame:
