@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dockcast import schemas
 from dockcast.functions import json_kinds as J
-from dockcast.functions.timestamps import parse_iso_timestamp
+from dockcast.functions.timestamps import parse_iso_timestamp, utc_instant
 from dockcast.sources import snapshots as snap
 
 REQUIRED_KEYS = ["id", "name", "latitude", "longitude", "timestamp", "free_bikes", "empty_slots"]
@@ -241,8 +241,9 @@ def new_readings(history: DataFrame, accepted: DataFrame, time_span: tuple | Non
 
 
 def reading_time_span(accepted: DataFrame) -> tuple:
-    row = accepted.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    return (row.lo, row.hi)
+    """First and last timestamp of the incoming readings, as aware UTC values."""
+    first, last = accepted.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    return (utc_instant(first), utc_instant(last))
 
 
 def append_observations(history: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,8 +41,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dockc
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All calendar logic is UTC; pin the session zone before any job runs."""
+    """Pins what all jobs rely on: the UTC zone, and JSON documents that may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_dir(spark: SparkSession) -> str:

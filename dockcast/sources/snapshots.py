@@ -2,8 +2,8 @@
 
 A document is usable when it is valid JSON whose top level is an object with key
 ``network`` holding an object with key ``stations`` holding an array (possibly
-empty). Parsing uses Spark's VARIANT type, which is strict (truncated text, HTML
-and trailing garbage fail) and keeps each record's JSON kinds for later checks.
+empty). Parsing uses Spark's VARIANT type, which keeps each record's JSON kinds for
+later checks; of a repeated key the last value counts.
 
 Scale note: payloads are never shuffled. Redelivered copies of a document are
 identical, so parsing and flattening run on every copy as a narrow stage, and
@@ -40,18 +40,6 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     ).select(*schemas.SNAPSHOTS.fieldNames())
 
 
-def spread_for_parsing(snapshots: DataFrame) -> DataFrame:
-    """Give JSON parsing every core when the scan yields fewer splits than that.
-
-    A large landing area yields many splits and is left alone (no shuffle); a
-    small table stored as one row group would otherwise be parsed by one task.
-    """
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() < cores:
-        return snapshots.repartition(cores)
-    return snapshots
-
-
 # The station array as JSON texts: numbers keep their written kind (0.0 stays a float).
 RECORD_TEXTS_SCHEMA = "network STRUCT<stations: ARRAY<STRING>>"
 
@@ -62,9 +50,12 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     ``records`` holds the elements as VARIANT values for typed checks; ``record_texts``
     holds the same elements as JSON text, used wherever a record is kept raw.
     """
-    snapshots = spread_for_parsing(snapshots)
-    doc = F.try_parse_json(F.col("payload"))
-    records = F.try_variant_get(doc, "$.network.stations", "array<variant>")
+    # The parser ignores what follows a document. Put into an array before the payload's own
+    # digest, a payload is one whole document only if the digest comes second.
+    digest = F.sha2(F.col("payload").cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == digest
+    records = F.when(whole, F.try_variant_get(pair, "$[0].network.stations", "array<variant>"))
     texts = F.from_json(F.col("payload"), RECORD_TEXTS_SCHEMA).getField("network").getField("stations")
     return (
         snapshots.withColumn(RECORDS, records)

@@ -19,14 +19,14 @@ from dockcast.plans import ingest as jobs
 from dockcast.sources import snapshots as snap
 from dockcast.sources import tables
 
-BASE_RECORD = {
-    "id": "station-1",
-    "name": "Test Station",
-    "latitude": 48.8566,
-    "longitude": 2.3522,
+BASE_RECORD = {  # an invented station
+    "id": "dock-77",
+    "name": "Mill Bridge",
+    "latitude": 51.25,
+    "longitude": -0.5,
     "timestamp": "2026-03-01T08:30:00Z",
-    "free_bikes": 8,
-    "empty_slots": 12,
+    "free_bikes": 5,
+    "empty_slots": 16,
 }
 PY_PATTERN = ISO_TIMESTAMP_PATTERN.replace(r"\A", "^").replace(r"\z", r"\Z")
 
@@ -46,7 +46,7 @@ def _records(spark, records):
 
 def test_base_record_maps_and_is_utc(spark):
     (r,) = _records(spark, [BASE_RECORD])
-    assert r.station_id == "station-1" and r.error is None and r.accepted
+    assert r.station_id == "dock-77" and r.error is None and r.accepted
     assert r.timestamp == datetime(2026, 3, 1, 8, 30)
 
 
@@ -137,7 +137,7 @@ def test_conflicts_last_station_first_reading(spark):
 def test_half_valid_record_changes_nothing(spark):
     snaps = _snapshots(spark, [_doc([dict(BASE_RECORD, empty_slots=-1)])])
     feed = ingest.parse_feed(snaps)
-    stations = spark.createDataFrame([("station-1", "Old", 1.0, 2.0)], schemas.STATIONS)
+    stations = spark.createDataFrame([("dock-77", "Old", 1.0, 2.0)], schemas.STATIONS)
     assert ingest.upsert_stations(stations, feed.accepted()).collect()[0].name == "Old"
     assert ingest.first_readings(feed.accepted()).count() == 0
 
@@ -346,7 +346,7 @@ def test_timestamp_parser_agrees_with_python_on_random_texts(spark):
             time += f":{rng.randint(0, 61):02d}"
             if rng.random() < 0.5:
                 time += "." + "".join(str(rng.randint(0, 9)) for _ in range(rng.randint(1, 7)))
-        zone = rng.choice(["", "Z", f"+{rng.randint(0, 19):02d}:{rng.randint(0, 60):02d}", "-05:30", "+00:00Z", "+0200"])
+        zone = rng.choice(["", "Z", f"+{rng.randint(0, 25):02d}:{rng.randint(0, 60):02d}", "-05:30", "+00:00Z", "+0200"])
         sep = rng.choice(["T", " ", "t", "_"])
         text = f"{date}{sep}{time}{zone}"
         return rng.choice([text, text, text, " " + text, text[:10], text[11:]])
@@ -362,7 +362,7 @@ def test_timestamp_parser_agrees_with_python_on_random_texts(spark):
         if ts is None:
             return None
         offset = re.search(r"([+-])(\d{2}):(\d{2})$", text)
-        if offset and (int(offset.group(2)) * 60 + int(offset.group(3)) > 18 * 60):
+        if offset and (int(offset.group(2)) > 23 or int(offset.group(3)) > 59):
             return None
         return ts
 
@@ -377,3 +377,19 @@ def test_record_text_keeps_json_values_and_kinds(spark):
     assert parsed == recs
     assert [type(v) for v in parsed[0].values()] == [type(v) for v in recs[0].values()]
     assert isinstance(parsed[4][1], float)
+
+
+def test_only_whole_documents_are_usable(spark):
+    good = '{"network": {"stations": []}}'
+    texts = [good, f" {good}\n", f"{good} xyz", good + good, good + "}", good + "]", f"{good}, {good}", '{"a": 1, "a": 2, "network": {"stations": [1]}}', ""]
+    rows = [(i, "n", datetime(2026, 3, 1), "f", text) for i, text in enumerate(texts)]
+    found = {r.snapshot_id: r.status for r in snap.snapshot_scan(_snapshots(spark, rows)).collect()}
+    assert [i for i, status in sorted(found.items()) if status == "ok"] == [0, 1, 7]
+
+
+def test_offsets_beyond_18_hours_and_year_zero(spark):
+    from dockcast.functions.timestamps import parse_iso_timestamp
+
+    texts = ["2026-03-01T08:30:00+19:00", "2026-03-01 08:30-23:59", "0000-03-01T08:30:00", "2026-03-01T08:30+24:00"]
+    found = spark.createDataFrame([(t,) for t in texts], "t STRING").select(parse_iso_timestamp(F.col("t")).alias("p"))
+    assert [r.p for r in found.collect()] == [datetime(2026, 2, 28, 13, 30), datetime(2026, 3, 2, 8, 29), None, None]
