@@ -7,40 +7,27 @@ before the request's hour. No earlier reading stands in for a missing hour.
 Plan shape: each request is expanded to its three lag hours and left-joined to
 the hourly state on ``(station_id, hour)``; one aggregation per request then
 pivots the lags and lists the missing hours. The history read for the lookup is
-limited to the calendar days the requested lag hours fall on, which reaches the
-history scan as a pushed range filter; the hourly state is computed only there.
+limited to the days the requested lag hours fall on, and their span reaches the
+history scan as a pushed filter; the hourly state is computed only there.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.config import SERVED_FEATURE_SET
+from dockcast.config import FEATURE_SETS, SERVED_FEATURE_SET
 from dockcast.functions import calendar
 from dockcast.functions.timestamps import normalize_hour as normalize_hour_expr
+from dockcast.functions.timestamps import utc_instant
 from dockcast.operators.features import hourly_state
 from dockcast.operators.modeling import predict
 
 LAGS = (1, 2, 3)
-MAX_PRUNING_DAYS = 1000
-MAX_PRUNING_RANGES = 16
-VECTOR_FEATURES = [
-    "free_bikes_current",
-    "empty_slots_current",
-    "hour_of_day",
-    "is_weekend",
-    "latitude",
-    "longitude",
-    "free_bikes_t_minus_1",
-    "free_bikes_t_minus_2",
-    "free_bikes_t_minus_3",
-    "delta_1h",
-    "delta_3h",
-]
+VECTOR_FEATURES = list(FEATURE_SETS[SERVED_FEATURE_SET])
 NON_NEGATIVE = ["free_bikes_current", "empty_slots_current", "free_bikes_t_minus_1", "free_bikes_t_minus_2", "free_bikes_t_minus_3"]
 
 
@@ -103,49 +90,25 @@ def lag_hours(found: DataFrame) -> DataFrame:
     ).withColumn("hour", F.col("resolved_hour") - F.make_dt_interval(F.lit(0), F.col("lag")))
 
 
-def history_days(offsets: DataFrame) -> list:
-    """Distinct calendar days of the required hours: a small, bounded list."""
-    days = offsets.select(F.to_date("hour").alias("d")).distinct()
-    rows = days.limit(MAX_PRUNING_DAYS + 1).collect()
-    if len(rows) > MAX_PRUNING_DAYS:
-        return []
-    return sorted(r.d for r in rows if r.d is not None)
-
-
-def day_ranges(days: list, max_ranges: int = MAX_PRUNING_RANGES) -> list:
-    """Sorted days merged into half-open ``[start, end)`` ranges of consecutive days.
+def needed_history(offsets: DataFrame, history: DataFrame) -> DataFrame:
+    """Readings of the days that the required hours fall on.
 
-    Beyond ``max_ranges`` ranges the single span from the first to the last day is
-    returned instead: the filter only prunes, the join still picks the exact hours,
-    and a short predicate costs far less per row than a long OR chain.
+    The span from the first to the last required hour reaches the scan as a pushed
+    filter; a semi-join on the distinct days drops the rest. Without any required hour
+    nothing is read.
     """
-    ranges: list = []
-    for d in sorted(set(days)):
-        start = datetime(d.year, d.month, d.day)
-        if ranges and ranges[-1][1] == start:
-            ranges[-1] = (ranges[-1][0], start + timedelta(days=1))
-        else:
-            ranges.append((start, start + timedelta(days=1)))
-    if len(ranges) > max_ranges:
-        return [(ranges[0][0], ranges[-1][1])]
-    return ranges
-
-
-def restrict_to_days(history: DataFrame, days: list) -> DataFrame:
-    """Readings on the given days only (an OR of merged day ranges, pushed to the scan)."""
-    if not days:
-        return history
+    first, last = offsets.agg(F.unix_micros(F.min("hour")), F.unix_micros(F.max("hour"))).first()
+    if first is None:
+        return history.limit(0)
     ts = F.col("timestamp")
-    cond = None
-    for start, end in day_ranges(days):
-        one = (ts >= F.lit(start)) & (ts < F.lit(end))
-        cond = one if cond is None else cond | one
-    return history.filter(cond)
+    within = history.filter((ts >= F.lit(utc_instant(first))) & (ts < F.lit(utc_instant(last) + timedelta(hours=1))))
+    days = offsets.select(F.to_date("hour").alias("day")).distinct()
+    return within.join(days, F.to_date("timestamp") == F.col("day"), "left_semi")
 
 
 def lag_states(offsets: DataFrame, history: DataFrame) -> DataFrame:
     """Each required (request, lag, hour) with the hour's latest free bikes, or null when absent."""
-    hourly = hourly_state(restrict_to_days(history, history_days(offsets))).select(
+    hourly = hourly_state(needed_history(offsets, history)).select(
         "station_id", F.col("hour_timestamp").alias("hour"), F.col("free_bikes").cast("double").alias("free_bikes")
     )
     return offsets.join(hourly, ["station_id", "hour"], "left")
@@ -224,13 +187,18 @@ STATE_ANSWER_COLUMNS = [
 ]
 
 
-def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame):
-    """Classify state requests and rebuild features; returns (all, found, lag pivot, features)."""
+def looked_up_requests(state_requests: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All requests with their validity, and the valid ones with their station."""
     normalized = normalize_hour(state_requests).withColumn("_valid", state_valid())
     valid = normalized.filter("_valid").select(
         "request_id", "station_id", "resolved_hour", "free_bikes_current", "empty_slots_current"
     )
-    looked_up = station_lookup(valid, stations)
+    return normalized, station_lookup(valid, stations)
+
+
+def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame):
+    """Classify state requests and rebuild features; returns (all, found, lag pivot, features)."""
+    normalized, looked_up = looked_up_requests(state_requests, stations)
     found = looked_up.filter("found")
     lags = pivot_lags(lag_states(lag_hours(found), history))
     return normalized, looked_up, lags, point_in_time_features(found, lags)

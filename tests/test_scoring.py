@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from datetime import datetime, timedelta
 
 import pytest
@@ -114,7 +117,7 @@ def test_statuses_in_order(spark):
 
 def test_vector_validation(spark):
     cols = schemas.VECTOR_REQUESTS.fieldNames()
-    good = [1, BASE, 12.0, 8.0, 18, False, 48.8566, 2.3522, 11.0, 10.0, 9.0, 1.0, 3.0]
+    good = [1, BASE, 4.0, 17.0, 7, True, 51.25, -0.5, 6.0, 9.0, 2.0, -2.0, 2.0]
     rows = [
         good,
         [2, BASE, -1.0] + good[3:],
@@ -144,45 +147,27 @@ def test_saved_model_round_trip(spark, tmp_path):
     assert a == b
 
 
-def test_day_ranges_merge_consecutive_days():
-    from datetime import date
-
-    days = [date(2026, 3, 3), date(2026, 3, 1), date(2026, 3, 2), date(2026, 3, 5), date(2026, 3, 5)]
-    assert scoring.day_ranges(days) == [
-        (datetime(2026, 3, 1), datetime(2026, 3, 4)),
-        (datetime(2026, 3, 5), datetime(2026, 3, 6)),
-    ]
-    # Past the range limit the filter widens to one span; it still holds every day.
-    assert scoring.day_ranges(days, max_ranges=1) == [(datetime(2026, 3, 1), datetime(2026, 3, 6))]
-    assert scoring.day_ranges([]) == []
+def test_history_is_read_on_the_needed_days_only(spark):
+    rows = [("s1", datetime(2026, 3, d, h, 59), 1, 1) for d in (1, 2, 3, 4) for h in (0, 22)]
+    history = spark.createDataFrame(rows, schemas.HISTORY)
+    needed = spark.createDataFrame([(datetime(2026, 3, 2, 0),), (datetime(2026, 3, 4, 22),)], "hour TIMESTAMP")
+    kept = scoring.needed_history(needed, history)
+    assert sorted(r.timestamp.day for r in kept.collect()) == [2, 2, 4, 4]
+    assert scoring.needed_history(needed.limit(0), history).isEmpty()
 
 
-def test_restrict_to_days_keeps_whole_days(spark):
-    from datetime import date
+LOOKUP_IN_ANOTHER_ZONE = """
+import sys
+from dockcast.plans import scoring
+from dockcast.session import local_session
+found = scoring.history_lookup(local_session(cores=2), sys.argv[1])
+print("rows", found.count(), found.selectExpr("sum(xxhash64(request_id, lag, unix_micros(hour), free_bikes) % 1000003)").first()[0])
+"""
 
-    rows = [("s1", datetime(2026, 3, d, h, 59), 1, 1) for d in (1, 2, 3, 4) for h in (0, 23)]
-    history = spark.createDataFrame(rows, schemas.HISTORY)
-    kept = scoring.restrict_to_days(history, [date(2026, 3, 2), date(2026, 3, 4)])
-    assert sorted(r.timestamp.day for r in kept.collect()) == [2, 2, 4, 4]
 
+def test_history_lookup_is_the_same_in_every_time_zone(sf0001):
+    def rows_in(zone: str) -> str:
+        run = subprocess.run([sys.executable, "-c", LOOKUP_IN_ANOTHER_ZONE, sf0001], env={**os.environ, "TZ": zone}, capture_output=True, text=True, timeout=300)
+        return next(line for line in run.stdout.splitlines() if line.startswith("rows"))
 
-def test_day_ranges_cover_exactly_the_days():
-    import random
-    from datetime import date
-
-    rng = random.Random(7)
-    for _ in range(200):
-        days = [date(2026, 1, 1) + timedelta(days=rng.randrange(60)) for _ in range(rng.randrange(1, 40))]
-        for cap in (1, 3, 16):
-            ranges = scoring.day_ranges(days, max_ranges=cap)
-            covered = set()
-            for start, end in ranges:
-                d = start
-                while d < end:
-                    covered.add(d.date())
-                    d += timedelta(days=1)
-            assert set(days) <= covered
-            assert min(covered) == min(days) and max(covered) == max(days)
-            if len(ranges) > 1 or cap >= len(set(days)):
-                assert covered == set(days)
-            assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert rows_in("UTC") == rows_in("Asia/Tokyo")
