@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.operators.profile import exact_quantiles
+
 TOP_COLUMNS = [
     "station_id",
     "hour_timestamp",
@@ -26,14 +28,14 @@ TOP_COLUMNS = [
 
 def outlier_threshold(residuals: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """q1, q3 (linear interpolation, or approximate with ``approx_accuracy``), iqr and q3 + 1.5 iqr."""
-    v = F.col("abs_residual")
     if approx_accuracy is None:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
+        q1, q3 = exact_quantiles(residuals, "abs_residual", [0.25, 0.75])
+        quartiles = residuals.sparkSession.range(1).select(F.lit(q1).cast("double").alias("q1"), F.lit(q3).cast("double").alias("q3"))
     else:
-        q = F.percentile_approx(v, [0.25, 0.75], approx_accuracy)
+        q = F.percentile_approx("abs_residual", [0.25, 0.75], approx_accuracy)
+        quartiles = residuals.agg(q.alias("_q")).select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     return (
-        residuals.agg(q.alias("_q"))
-        .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+        quartiles
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("threshold", F.col("q3") + 1.5 * F.col("iqr"))
     )

@@ -8,6 +8,7 @@ tables, so no step holds more than one value per station in a task.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from dockcast.schemas import LAG_DELTA_COLUMNS, TRAINING_COLUMNS
 
 HISTOGRAM_BINS = 30
 QUARTILES = [0.25, 0.5, 0.75]
+STATION_MEASURES = ["station_rows", "station_mean_free_bikes", "station_capacity", "station_active_days"]
 
 
 def dataset_overview(labelled: DataFrame, windowed: DataFrame) -> DataFrame:
@@ -214,27 +216,45 @@ def describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFr
     )
 
 
+def exact_quantiles(rows: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> list[float | None]:
+    """Linearly interpolated quantiles of a column too large to gather in one task.
+
+    Approximate quantiles bracket each wanted rank; the values are then counted exactly up to
+    the bracket and ranked only inside it, which holds about ``4 / accuracy`` of the rows.
+    """
+    values = rows.select(F.col(column).cast("double").alias("v")).where("v is not null")
+    n = values.count()
+    if not n:
+        return [None] * len(probabilities)
+    places = [p * (n - 1) for p in probabilities]
+    ranks = sorted({f(x) for x in places for f in (math.floor, math.ceil)})
+    slack = 2 / accuracy
+    edges = [e for r in ranks for e in (max(0.0, r / n - slack), min(1.0, (r + 1) / n + slack))]
+    bounds = values.agg(F.percentile_approx("v", edges, accuracy)).first()[0]
+    brackets = list(zip(ranks, bounds[::2], bounds[1::2]))
+    below = values.agg(*[F.count_if(F.col("v") < low) for _, low, _ in brackets]).first()
+    found = []
+    for (rank, low, high), before in zip(brackets, below):
+        inside = values.where(F.col("v").between(low, high)).groupBy("v").count()
+        upto = F.sum("count").over(Window.orderBy("v")) + before
+        found.append(inside.withColumn("upto", upto).where(F.col("upto") > rank).agg(F.lit(rank).alias("rank"), F.min("v").alias("v")))
+    at = {row["rank"]: row["v"] for row in reduce(DataFrame.union, found).collect()}
+    return [at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)]) for x in places]
+
+
 def describe_column(rows: DataFrame, column: str) -> DataFrame:
     """One-row describe of a single column (count 0 gives null statistics)."""
     v = F.col(column).cast("double")
-    q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
+    quartiles = [F.lit(q).cast("double").alias(name) for name, q in zip(("q25", "q50", "q75"), exact_quantiles(rows, column, QUARTILES))]
     return rows.agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q.alias("_q"),
-        F.max(v).alias("max"),
-    ).select(
-        "count",
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
-    )
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    ).select("count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", *quartiles, "max")
+
+
+def with_all_measures(statistics: DataFrame) -> DataFrame:
+    """A row for each per-station measure; one without any value has count 0 and nulls."""
+    names = statistics.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, STATION_MEASURES))).alias("measure"))
+    return names.join(statistics, "measure", "left").fillna(0, ["count"])
 
 
 def approx_quartiles(values: DataFrame, keys: list[str], value: str = "value", accuracy: int = 10000) -> DataFrame:
@@ -280,8 +300,10 @@ def histogram(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .when((F.col("value") >= upper) & (F.col("b0") < bins), F.col("b0") + 1)
         .otherwise(F.col("b0"))
     )
-    binned = values.join(bounds, "measure").withColumn("b0", raw_bin).withColumn("bin", nudged)
-    counts = binned.groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("count"))
+    # Equal values are counted first, and the bounds have one row per measure.
+    counted = values.where("value is not null").groupBy("measure", "value").count()
+    binned = counted.join(F.broadcast(bounds), "measure").withColumn("b0", raw_bin).withColumn("bin", nudged)
+    counts = binned.groupBy("measure", "bin").agg(F.sum("count").alias("count"))
     return edges.join(counts, ["measure", "bin"], "left").select(
         "measure", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )

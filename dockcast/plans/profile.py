@@ -89,11 +89,11 @@ def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_station_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe(_measures(spark, data_dir), ["measure"])
+    return profile.with_all_measures(profile.describe(_measures(spark, data_dir), ["measure"]))
 
 
 def approx_station_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_quartiles(_measures(spark, data_dir), ["measure"])
+    return profile.with_all_measures(profile.approx_quartiles(_measures(spark, data_dir), ["measure"]))
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +177,8 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_coverage": profile.station_coverage(labelled),
         "station_summary": summary,
         "station_active_days": profile.station_active_days(windowed),
-        "describe_station_measures": profile.describe(measures, ["measure"]),
-        "approx_station_quantiles": profile.approx_quartiles(measures, ["measure"]),
+        "describe_station_measures": profile.with_all_measures(profile.describe(measures, ["measure"])),
+        "approx_station_quantiles": profile.with_all_measures(profile.approx_quartiles(measures, ["measure"])),
         "histograms": profile.histogram(
             measures.filter(F.col("measure") != "station_active_days").select("measure", "value").unionByName(target)
         ),

@@ -135,3 +135,21 @@ def test_capacity_changes_fixture(spark):
         for r in profile.capacity_changes(hourly).orderBy("station_id", "hour_timestamp").collect()
     ]
     assert got == [("s1", 5, 1, 20, 22, 2, 4), ("s1", 6, 5, 22, 18, -4, 1)]
+
+
+def test_exact_quantiles_equal_sorted_ones(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    for n in (1, 2, 5, 30_000):
+        values = np.round(rng.normal(size=n), 2)
+        rows = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v DOUBLE")
+        expected = np.quantile(values, profile.QUARTILES)
+        assert np.allclose(profile.exact_quantiles(rows, "v", profile.QUARTILES, accuracy=200), expected)
+    assert profile.exact_quantiles(rows.limit(0), "v", [0.5]) == [None]
+
+
+def test_measures_without_values_keep_a_row(spark):
+    values = spark.createDataFrame([("station_rows", 2.0)], "measure STRING, value DOUBLE")
+    found = {r.measure: (r["count"], r.q50) for r in profile.with_all_measures(profile.describe(values, ["measure"])).collect()}
+    assert found == {m: (1, 2.0) if m == "station_rows" else (0, None) for m in profile.STATION_MEASURES}
