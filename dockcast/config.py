@@ -87,9 +87,8 @@ class Defaults:
     forest_depth: int = 12
     seed: int = 42
     max_bins: int = 128
-    experiment_name: str = "station-availability-forecasting"
     served_model_name: str = "gradient_boosting"
-    holdout_run_name: str = "gbt_final_test_evaluation"
+    holdout_run_name: str = "holdout"
     feature_sets: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(FEATURE_SETS))
 
 

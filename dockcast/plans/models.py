@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import os
 import threading
+import time
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from dockcast.config import DEFAULTS, FEATURE_SETS, GBT_GRID, GBT_PRESETS, SERVED_FEATURE_SET, TARGET_COLUMN
 from dockcast.operators import features, metrics, splits
 from dockcast.operators.modeling import FitCache, ModelSpec, predict, run_parallel
-from dockcast.session import ensure_utc, new_run_dir, work_dir
+from dockcast.session import ensure_utc, new_run_dir, shared_root, work_dir
 from dockcast.sources import tables
 
 _CACHES: dict[int, FitCache] = {}
@@ -40,16 +42,13 @@ def fit_cache(spark: SparkSession) -> FitCache:
         return _CACHES[key]
 
 
-def data_identity(data_dir: str) -> str:
-    """Path, size and modification time of the input tables: a changed table changes the identity."""
-    parts = [os.path.abspath(data_dir)]
+def data_identity(spark: SparkSession, data_dir: str) -> str:
+    """Path and a digest of the input files: a changed, added or removed file changes it."""
+    parts = [data_dir.rstrip("/")]
     for name in ("stations", "availability_history"):
-        path = tables.table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{name}:?")
+        files = spark.read.parquet(tables.table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        digest = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{name}:{digest[0]}:{digest[1]}")
     return "|".join(parts)
 
 
@@ -64,7 +63,7 @@ class ModelingData:
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.identity = data_identity(data_dir)
+        self.identity = data_identity(spark, data_dir)
         self.cache = fit_cache(spark)
         self._persisted: list[DataFrame] = []
 
@@ -330,46 +329,37 @@ class SavedModel:
     model_name: str
 
     def load(self) -> PipelineModel:
-        return PipelineModel.load(os.path.join(self.path, "model"))
+        return PipelineModel.load(f"{self.path}/model")
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
-    """Folder of saved models trained on the tables of ``data_dir``."""
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex
-    return os.path.join(work_dir(spark), "models", "served", tag)
-
-
-def save_model(model: PipelineModel, store: str, run_id: str, run_name: str, extra: dict) -> SavedModel:
-    path = os.path.join(store, run_id)
-    model.write().overwrite().save(os.path.join(path, "model"))
-    meta = {
-        "run_id": run_id,
-        "run_name": run_name,
-        "experiment_name": DEFAULTS.experiment_name,
-        "feature_set_name": SERVED_FEATURE_SET,
-        "model_name": DEFAULTS.served_model_name,
-        **extra,
-    }
-    with open(os.path.join(path, "metadata.json"), "w") as fh:
-        json.dump(meta, fh, indent=2)
-    # The pointer is replaced last, so readers see either the old or the new model.
-    tmp = os.path.join(store, f".current-{run_id}")
-    with open(tmp, "w") as fh:
-        fh.write(run_id)
-    os.replace(tmp, os.path.join(store, "CURRENT"))
-    return SavedModel(path, run_id, run_name, SERVED_FEATURE_SET, DEFAULTS.served_model_name)
-
-
-def load_current(store: str) -> SavedModel | None:
-    pointer = os.path.join(store, "CURRENT")
-    if not os.path.exists(pointer):
+    """Folder of saved models trained on the tables of ``data_dir``, the same in every application."""
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex
+    return f"{shared_root(spark)}/served-models/{tag}"
+
+
+METADATA_COLUMNS = "run_id STRING, run_name STRING, feature_set_name STRING, model_name STRING, saved_at DOUBLE, details STRING"
+
+
+def record_model(spark: SparkSession, store: str, run_id: str, details: dict) -> None:
+    """Writes a saved model's metadata, which makes it the current one.
+
+    This comes last, so readers see either the earlier model or the whole new one.
+    """
+    row = (run_id, DEFAULTS.holdout_run_name, SERVED_FEATURE_SET, DEFAULTS.served_model_name, time.time(), json.dumps(details))
+    spark.createDataFrame([row], METADATA_COLUMNS).coalesce(1).write.json(f"{store}/metadata/run={run_id}")
+
+
+def load_saved(spark: SparkSession, store: str, run_id: str | None = None) -> SavedModel | None:
+    """The saved model of ``run_id``, or the one recorded last; None if there is no such model."""
+    try:
+        known = spark.read.schema(METADATA_COLUMNS).json(f"{store}/metadata/run=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    with open(pointer) as fh:
-        run_id = fh.read().strip()
-    path = os.path.join(store, run_id)
-    with open(os.path.join(path, "metadata.json")) as fh:
-        meta = json.load(fh)
-    return SavedModel(path, meta["run_id"], meta["run_name"], meta["feature_set_name"], meta["model_name"])
+    row = (known if run_id is None else known.where(F.col("run_id") == run_id)).orderBy(F.desc("saved_at")).first()
+    return row and SavedModel(f"{store}/{row.run_id}", row.run_id, row.run_name, row.feature_set_name, row.model_name)
 
 
 HOLDOUT_COLUMNS = (
@@ -389,16 +379,12 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         model = data.model("training", "dev", dev, spec)
         test = splits.split_rows(training, "test")
         run_id = uuid.uuid4().hex
-        saved = save_model(model, model_store(spark, data_dir), run_id, DEFAULTS.holdout_run_name,
-                           {"params": spec.params(), "split_sizes": split_sizes})
-        reloaded = saved.load()
+        store = model_store(spark, data_dir)
+        model.write().save(f"{store}/{run_id}/model")
+        reloaded = PipelineModel.load(f"{store}/{run_id}/model")
         m = _metrics_row(_scored(reloaded, test, SERVED_FEATURE_SET))
-        meta_path = os.path.join(saved.path, "metadata.json")
-        with open(meta_path) as fh:
-            meta = json.load(fh)
-        meta["test_metrics"] = {k: m[k] for k in ("rmse", "mae", "r2")}
-        with open(meta_path, "w") as fh:
-            json.dump(meta, fh, indent=2)
+        test_metrics = {k: m[k] for k in ("rmse", "mae", "r2")}
+        record_model(spark, store, run_id, {"params": spec.params(), "split_sizes": split_sizes, "test_metrics": test_metrics})
         row = (run_id, SERVED_FEATURE_SET, DEFAULTS.served_model_name, split_sizes["train"], split_sizes["val"],
                split_sizes["train"] + split_sizes["val"], split_sizes["test"], m["rmse"], m["mae"], m["r2"])
         return _write_result(spark, "holdout_evaluation", spark.createDataFrame([row], HOLDOUT_COLUMNS))
@@ -406,14 +392,20 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         data.release()
 
 
-def served_model(spark: SparkSession, data_dir: str) -> SavedModel:
-    """The current saved model for these tables, training one by holdout evaluation if none exists."""
+def served_model(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> SavedModel:
+    """The saved model of ``run_id``, or the current one for these tables.
+
+    Where no model is saved yet, one is trained by holdout evaluation, unless
+    ``train_missing`` is off. An unknown ``run_id`` is an error.
+    """
     store = model_store(spark, data_dir)
-    current = load_current(store)
-    if current is None:
+    saved = load_saved(spark, store, run_id)
+    if saved is None and run_id is None and train_missing:
         holdout_evaluation(spark, data_dir)
-        current = load_current(store)
-    return current
+        saved = load_saved(spark, store)
+    if saved is None:
+        raise LookupError(f"no saved model {run_id or ''} in {store}; run holdout_evaluation first")
+    return saved
 
 
 # ------------------------------------------------------------------ residual analysis
@@ -438,7 +430,7 @@ _RESIDUALS: dict[tuple, str] = {}
 
 def residual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation residuals of the best preset fitted on train with the served features (written once per run)."""
-    key = (id(spark.sparkContext._jsc), data_identity(data_dir))
+    key = (id(spark.sparkContext._jsc), data_identity(spark, data_dir))
     path = _RESIDUALS.get(key)
     if path is None or not os.path.exists(path):
         data = ModelingData(spark, data_dir)

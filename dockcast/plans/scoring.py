@@ -35,14 +35,14 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, stations, history = _state_inputs(spark, data_dir)
-    _, looked_up, _, _ = scoring.resolve_state_requests(requests, stations, history)
+    requests, stations, _ = _state_inputs(spark, data_dir)
+    _, looked_up = scoring.looked_up_requests(requests, stations)
     return looked_up.select("request_id", "station_id", "found", "latitude", "longitude")
 
 
 def history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, stations, history = _state_inputs(spark, data_dir)
-    _, looked_up, _, _ = scoring.resolve_state_requests(requests, stations, history)
+    _, looked_up = scoring.looked_up_requests(requests, stations)
     states = scoring.lag_states(scoring.lag_hours(looked_up.filter("found")), history)
     return states.filter(F.col("free_bikes").isNotNull()).select(
         "request_id", F.col("lag").cast("int").alias("lag"), "hour", "free_bikes"
@@ -61,17 +61,17 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats
 
 
-def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every vector request with the saved model (trained first if none is saved)."""
+def score_vectors(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> DataFrame:
+    """Score every vector request with a saved model: that of ``run_id``, or the current one."""
     ensure_utc(spark)
-    saved = served_model(spark, data_dir)
+    saved = served_model(spark, data_dir, run_id, train_missing)
     return scoring.score_vectors(
         tables.read_vector_requests(spark, data_dir), saved.load(), saved.run_id, saved.run_name
     )
 
 
-def score_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every station-state request against the stored history with the saved model."""
+def score_station_state(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> DataFrame:
+    """Answer every station-state request against the stored history with a saved model."""
     requests, stations, history = _state_inputs(spark, data_dir)
-    saved = served_model(spark, data_dir)
+    saved = served_model(spark, data_dir, run_id, train_missing)
     return scoring.score_station_state(requests, stations, history, saved.load(), saved.run_id, saved.run_name)
