@@ -6,7 +6,7 @@ index, and conflicts are resolved with ``DISTINCT ON`` over the arrival order
 ``(fetched_at, snapshot_id, position)``.
 """
 
-from dockcast.operators.features_sql import LABELLED_CTE, TRAINING_SELECT
+from dockcast.operators.features_sql import LABELLED_CTE
 
 # Distinct deliveries, their usability and records, each record mapped and classified.
 RECORDS_CTE = """
@@ -188,8 +188,8 @@ NIGHTLY_REFRESH_SQL = (
     + RECORDS_CTE
     + ",\n"
     + LABELLED_CTE.replace("FROM availability_history", "FROM new_history")
-    .replace("JOIN stations s", "JOIN new_stations s")
-    .replace("timezone('UTC', \"timestamp\") AS ts", '"timestamp" AS ts', 1)
-    + TRAINING_SELECT
+    .replace("JOIN stations USING", "JOIN new_stations USING")
+    .replace("timezone('UTC', \"timestamp\")", '"timestamp"')
+    + "\nSELECT * "
     + "FROM training"
 )

@@ -51,7 +51,7 @@ cols AS (
             CAST(delta_1h IS NULL AS INTEGER) AS delta_1h, CAST(delta_3h IS NULL AS INTEGER) AS delta_3h,
             CAST((free_bikes_t_minus_1 IS NULL OR free_bikes_t_minus_2 IS NULL OR free_bikes_t_minus_3 IS NULL
                   OR delta_1h IS NULL OR delta_3h IS NULL) AS INTEGER) AS any_lag_or_delta
-        FROM deltas
+        FROM lagged
     ) ON COLUMNS(*) INTO NAME column_name VALUE is_null
 )
 SELECT column_name, CAST(sum(is_null) AS BIGINT) AS null_count, CAST(count(*) - sum(is_null) AS BIGINT) AS non_null_count
