@@ -15,10 +15,10 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from dockcast import schemas
 from dockcast.operators.scoring import STATE_ANSWER_COLUMNS, score_station_state
+from dockcast.sources import tables
 
 
 def read_request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -54,14 +54,14 @@ def start_score_stream(
     return writer.start()
 
 
+ANSWER_SCHEMA = (
+    "request_id BIGINT, status STRING, station_id STRING, resolved_hour_timestamp TIMESTAMP, "
+    "missing_hours ARRAY<TIMESTAMP>, prediction DOUBLE, model_run_id STRING, model_run_name STRING, "
+    "feature_set_name STRING"
+)
+
+
 def read_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
     """All answers written so far (one row per request)."""
-    try:
-        return spark.read.parquet(answers_dir).select(*STATE_ANSWER_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "request_id BIGINT, status STRING, station_id STRING, resolved_hour_timestamp TIMESTAMP, "
-            "missing_hours ARRAY<TIMESTAMP>, prediction DOUBLE, model_run_id STRING, model_run_name STRING, "
-            "feature_set_name STRING",
-        )
+    answers = tables.read_if_written(spark, ANSWER_SCHEMA, answers_dir)
+    return spark.createDataFrame([], ANSWER_SCHEMA) if answers is None else answers.select(*STATE_ANSWER_COLUMNS)

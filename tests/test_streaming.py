@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockcast import schemas
@@ -135,3 +136,12 @@ def test_stream_score_equals_batch(spark, tmp_path):
     assert streamed.count() == len(requests) == streamed.select("request_id").distinct().count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.filter(F.col("status") == "ok").count() > 0
+
+
+def test_unreadable_state_is_no_missing_state(spark, tmp_path):
+    from dockcast.sources import tables
+
+    assert tables.read_if_written(spark, "a INT", str(tmp_path / "none")) is None
+    (tmp_path / "broken.parquet").write_text("no table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        tables.read_if_written(spark, "a INT", str(tmp_path / "broken.parquet")).count()
