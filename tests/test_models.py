@@ -127,3 +127,28 @@ def test_top_residuals_rank_and_ties(spark):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert [r.abs_residual for r in top][:3] == [50.0, 50.0, 40.0]
     assert (top[0].station_id, top[0].hour_timestamp) <= (top[1].station_id, top[1].hour_timestamp)
+
+
+APPLICATION = """
+import sys
+from dockcast.plans import models
+from dockcast.session import local_session
+spark = local_session(cores=2)
+store = models.model_store(spark, "/data/of/any/name/")
+if sys.argv[1] == "save":
+    models.record_model(spark, store, "first", {})
+    models.record_model(spark, store, "second", {"note": 1})
+else:
+    print("found", models.load_saved(spark, store).run_id, models.load_saved(spark, store, "first").run_id, models.load_saved(spark, store, "third"))
+"""
+
+
+def test_saved_models_are_found_by_the_next_application(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir=file://{tmp_path} pyspark-shell"}
+    run = lambda step: subprocess.run([sys.executable, "-c", APPLICATION, step], env=env, capture_output=True, text=True, timeout=300)
+    assert run("save").returncode == 0
+    assert "found second first None" in run("load").stdout
