@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_START = "▁"
-TEXTS_AT_ONCE = 6_000_000  # bytes
+TEXTS_AT_ONCE = 3_000_000  # bytes
 LATTICE_AT_ONCE = 20_000  # characters of distinct words
 UNKNOWN_WEIGHT = 1e-6
 SMALL = 1e-200
