@@ -125,3 +125,13 @@ SELECT station_id, hour_timestamp,
     CAST(free_bikes_next_hour AS DOUBLE) AS label
 FROM ({TRAINING_DATASET_SQL})
 """
+
+TRAINING_SERVING_SKEW_SQL = f"""
+SELECT t.station_id, k.lag::INT AS lag, count(*) AS rows, count(*) - count(s.free_bikes) AS missing,
+    count(*) FILTER (s.free_bikes <> trained) AS differing, avg(abs(trained - s.free_bikes)) AS mean_abs_difference
+FROM ({TRAINING_DATASET_SQL.strip().rstrip(";")}) t
+CROSS JOIN (VALUES (1), (2), (3)) k(lag)
+CROSS JOIN LATERAL (SELECT CASE k.lag WHEN 1 THEN t.free_bikes_t_minus_1 WHEN 2 THEN t.free_bikes_t_minus_2 ELSE t.free_bikes_t_minus_3 END AS trained)
+LEFT JOIN ({HOURLY_STATE_SQL.strip().rstrip(";")}) s ON s.station_id = t.station_id AND s.hour_timestamp = t.hour_timestamp - to_hours(k.lag)
+GROUP BY t.station_id, k.lag
+"""

@@ -217,15 +217,15 @@ def upsert_stations(stations: DataFrame, accepted: DataFrame, applied: DataFrame
 
 
 def first_readings(accepted: DataFrame) -> DataFrame:
-    """Counts of the first accepted record per ``(station_id, timestamp)`` in arrival order."""
+    """Counts and delivery of the first accepted record per ``(station_id, timestamp)``."""
     first = accepted.groupBy("station_id", "timestamp").agg(
-        F.min_by(F.struct("free_bikes", "empty_slots"), _arrival()).alias("r")
+        F.min_by(F.struct("free_bikes", "empty_slots", "snapshot_id"), _arrival()).alias("r")
     )
-    return first.select("station_id", "timestamp", "r.free_bikes", "r.empty_slots")
+    return first.select("station_id", "timestamp", "r.free_bikes", "r.empty_slots", "r.snapshot_id")
 
 
-def new_readings(history: DataFrame, accepted: DataFrame, time_span: tuple | None = None) -> DataFrame:
-    """Readings whose ``(station_id, timestamp)`` is not stored yet; first arrival wins.
+def new_first_records(history: DataFrame, accepted: DataFrame, time_span: tuple | None = None) -> DataFrame:
+    """First readings whose ``(station_id, timestamp)`` is not stored yet, with their ``snapshot_id``.
 
     ``time_span`` is the (min, max) timestamp of the incoming readings. When given,
     the stored history is read only inside it, which prunes the history scan.
@@ -237,7 +237,12 @@ def new_readings(history: DataFrame, accepted: DataFrame, time_span: tuple | Non
         if lo is None:
             return candidates.limit(0)
         stored = stored.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") <= F.lit(hi)))
-    return candidates.join(stored, ["station_id", "timestamp"], "left_anti").select(*schemas.HISTORY.fieldNames())
+    return candidates.join(stored, ["station_id", "timestamp"], "left_anti")
+
+
+def new_readings(history: DataFrame, accepted: DataFrame, time_span: tuple | None = None) -> DataFrame:
+    """The readings to add to the history; first arrival wins."""
+    return new_first_records(history, accepted, time_span).select(*schemas.HISTORY.fieldNames())
 
 
 def reading_time_span(accepted: DataFrame) -> tuple:
@@ -268,3 +273,14 @@ def summary_counts(feed: ParsedFeed) -> dict[str, int]:
         "valid_records": recs.valid_records,
         "invalid_records": recs.raw_records - recs.valid_records,
     }
+
+
+def document_report(feed: ParsedFeed, history: DataFrame, time_span: tuple | None = None) -> DataFrame:
+    """What each document contributed: its status, its records and the readings it adds."""
+    records = feed.records.groupBy("snapshot_id").agg(
+        F.count("*").alias("raw_records"), F.count_if(F.col("accepted")).alias("valid_records"), F.count_if(~F.col("accepted")).alias("invalid_records")
+    )
+    added = new_first_records(history, feed.accepted(), time_span).groupBy("snapshot_id").agg(F.count("*").alias("observations_inserted"))
+    counts = ["raw_records", "valid_records", "invalid_records", "observations_inserted"]
+    joined = feed.documents.join(records, "snapshot_id", "left").join(added, "snapshot_id", "left")
+    return joined.select(F.regexp_extract("source_file", "[^/]*$", 0).alias("file_name"), "status", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

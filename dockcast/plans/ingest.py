@@ -53,6 +53,7 @@ def ingest_batch(
     quarantine_out: str,
     applied_arrivals: DataFrame | None = None,
     arrivals_out: str | None = None,
+    report_out: str | None = None,
 ) -> IngestResult:
     """Ingest one batch of snapshots against the given tables and write the three outputs.
 
@@ -62,7 +63,8 @@ def ingest_batch(
     and collects this batch's (``arrivals_out``), so that redelivered old documents
     never overwrite newer station values. ``history`` may also be a reader taking
     the (first, last) timestamp of the incoming readings, so that a partitioned
-    store reads only the dates it needs for the anti-join.
+    store reads only the dates it needs for the anti-join. ``report_out`` gets one row
+    per document with what it contributed.
     """
     spark = snapshots.sparkSession
     feed = ingest.parse_feed(snapshots, persist=True)
@@ -78,6 +80,8 @@ def ingest_batch(
         stored = history(span) if callable(history) else history
         added = ingest.new_readings(stored, accepted, span)
         tables.with_date_partition(added).write.mode("overwrite").partitionBy("date").parquet(history_out)
+        if report_out is not None:
+            ingest.document_report(feed, stored, span).write.mode("overwrite").parquet(report_out)
         counts = ingest.summary_counts(feed)
     finally:
         feed.unpersist()
@@ -121,6 +125,14 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_frame(spark, result.counts)
 
 
+def ingest_landed_files(spark: SparkSession, landing_dir: str, stations: DataFrame, history: DataFrame) -> tuple[DataFrame, IngestResult]:
+    """Ingest a folder of JSON files into the given tables; returns a report per file and the new tables."""
+    ensure_utc(spark)
+    outputs = [os.path.join(new_run_dir(spark, "ingest_landed_files"), kind) for kind in ("stations", "history", "quarantine", "report")]
+    result = ingest_batch(snap.read_landed_files(spark, landing_dir), stations, history, *outputs[:3], report_out=outputs[3])
+    return spark.read.parquet(outputs[3]), result
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return snap.snapshot_scan(tables.read_snapshots(spark, data_dir))

@@ -23,21 +23,25 @@ RECORDS = "records"
 def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read a folder of landed JSON documents (one document per file) as snapshot rows.
 
-    The delivery id is a hash of the file path, the fetch time the file's
-    modification time and the network id the document's own ``network.id``.
+    A name of the form ``<microseconds since 1970>_<delivery id>.json`` tells when a file was
+    fetched and its delivery id. Files named otherwise get their modification time and a hash
+    of their path. The network id is the document's own ``network.id``.
+
+    DataFrame readers pass over empty files, which are deliveries too; ``binaryFiles`` finds
+    those, at the cost of a second read. Nothing is shuffled.
     """
-    raw = spark.read.text(landing_dir, wholetext=True).select(
-        F.col("value").alias("payload"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    files = spark.read.format("binaryFile").load(landing_dir).select("path", "modificationTime", "content")
+    empty = spark.sparkContext.binaryFiles(landing_dir).filter(lambda file: not file[1]).map(lambda file: (file[0], None, file[1]))
+    files = files.union(spark.createDataFrame(empty, files.schema, verifySchema=False))
+    named = lambda group: F.nullif(F.regexp_extract("path", r"/(\d{1,18})_(\d{1,18})\.json$", group), F.lit("")).cast("long")
+    payload = F.col("content").cast("string")
+    return files.select(
+        F.coalesce(named(2), F.xxhash64("path")).alias("snapshot_id"),
+        F.coalesce(F.get_json_object(payload, "$.network.id"), F.lit("")).alias("network_id"),
+        F.coalesce(F.timestamp_micros(named(1)), F.col("modificationTime"), F.timestamp_micros(F.lit(0))).alias("fetched_at"),
+        F.col("path").alias("source_file"),
+        payload.alias("payload"),
     )
-    return raw.select(
-        F.xxhash64("source_file").alias("snapshot_id"),
-        F.coalesce(F.get_json_object("payload", "$.network.id"), F.lit("")).alias("network_id"),
-        "fetched_at",
-        "source_file",
-        "payload",
-    ).select(*schemas.SNAPSHOTS.fieldNames())
 
 
 # The station array as JSON texts: numbers keep their written kind (0.0 stays a float).
