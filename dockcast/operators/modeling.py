@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 
 from dockcast.config import DEFAULTS, FEATURE_SETS, TARGET_COLUMN, BoostingParams
 from dockcast.operators.features import with_feature_set_columns
+from dockcast.sources.tables import read_if_written
 
 FEATURES_VECTOR = "_features"
 LABEL = "_label"
@@ -194,15 +194,15 @@ class FitCache:
         with lock:
             if digest in self._models:
                 return self._models[digest]
-            path = None if self.root is None else os.path.join(self.root, digest)
-            if path is not None and os.path.exists(os.path.join(path, "_SUCCESS_MODEL")):
-                model = PipelineModel.load(path)
+            path = None if self.root is None else f"{self.root}/{digest}"
+            if path is not None and read_if_written(rows.sparkSession, "spec STRING", f"{path}/spec") is not None:
+                model = PipelineModel.load(f"{path}/model")
             else:
                 model = fit(rows, spec)
                 if path is not None:
-                    model.write().overwrite().save(path)
-                    with open(os.path.join(path, "_SUCCESS_MODEL"), "w") as marker:
-                        marker.write(spec.key())
+                    model.write().overwrite().save(f"{path}/model")
+                    # written last, so it is there only beside a whole model
+                    rows.sparkSession.createDataFrame([(spec.key(),)], "spec STRING").coalesce(1).write.parquet(f"{path}/spec")
             self._models[digest] = model
             return model
 

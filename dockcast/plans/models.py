@@ -13,6 +13,7 @@ import os
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,20 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockcast.config import DEFAULTS, FEATURE_SETS, GBT_GRID, GBT_PRESETS, SERVED_FEATURE_SET, TARGET_COLUMN
+from dockcast.config import DEFAULTS, FEATURE_SETS, GBT_GRID, GBT_PRESETS, SERVED_FEATURE_SET, TARGET_COLUMN, BoostingParams
 from dockcast.operators import features, metrics, splits
 from dockcast.operators.modeling import FitCache, ModelSpec, predict, run_parallel
 from dockcast.session import ensure_utc, new_run_dir, shared_root, work_dir
 from dockcast.sources import tables
 
-_CACHES: dict[int, FitCache] = {}
+BEST = GBT_PRESETS["best"]
+
+_CACHES: dict[str, FitCache] = {}
 _CACHE_LOCK = threading.Lock()
 
 
 def fit_cache(spark: SparkSession) -> FitCache:
     """One fit cache per Spark application, saving under the shared work folder."""
     with _CACHE_LOCK:
-        key = id(spark.sparkContext._jsc)
+        key = spark.sparkContext.applicationId
         if key not in _CACHES:
             _CACHES[key] = FitCache(os.path.join(work_dir(spark), "models", "fit-cache"))
         return _CACHES[key]
@@ -52,8 +55,8 @@ def data_identity(spark: SparkSession, data_dir: str) -> str:
     return "|".join(parts)
 
 
-def gbt(feature_set: str, preset: str = "best") -> ModelSpec:
-    return ModelSpec("gradient_boosting", feature_set, GBT_PRESETS[preset])
+def gbt(feature_set: str, params: BoostingParams = BEST) -> ModelSpec:
+    return ModelSpec("gradient_boosting", feature_set, params)
 
 
 class ModelingData:
@@ -138,9 +141,9 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _val_predictions(spark, data_dir, ModelSpec("linear_regression", "core"), "linear_regression")
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-tree forest (all features per split, deep trees, seed 42); val predictions."""
-    return _val_predictions(spark, data_dir, ModelSpec("random_forest", "core"), "random_forest")
+def random_forest(spark: SparkSession, data_dir: str, trees: int = DEFAULTS.forest_trees, depth: int = DEFAULTS.forest_depth) -> DataFrame:
+    """Forest on the core features (all of them tried at each split, seed 42); val predictions."""
+    return _val_predictions(spark, data_dir, ModelSpec("random_forest", "core", forest_trees=trees, forest_depth=depth), "random_forest")
 
 
 GB_COLUMNS = "preset STRING, n_estimators INT, learning_rate DOUBLE, max_depth INT, min_samples_leaf INT, subsample DOUBLE, rows BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"
@@ -155,15 +158,13 @@ def _val_metrics(data: ModelingData, specs: list[ModelSpec]) -> list[dict]:
     return run_parallel(tasks)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline, tuned and best boosted-tree presets fitted on train, scored on val (core features)."""
+def gradient_boosting(spark: SparkSession, data_dir: str, presets: dict[str, BoostingParams] = GBT_PRESETS) -> DataFrame:
+    """Each boosted-tree preset fitted on train and scored on val (core features)."""
     data = ModelingData(spark, data_dir)
     try:
-        names = list(GBT_PRESETS)
-        results = _val_metrics(data, [gbt("core", n) for n in names])
+        results = _val_metrics(data, [gbt("core", p) for p in presets.values()])
         rows = []
-        for name, m in zip(names, results):
-            p = GBT_PRESETS[name]
+        for (name, p), m in zip(presets.items(), results):
             rows.append((name, p.n_estimators, p.learning_rate, p.max_depth, p.min_samples_leaf, p.subsample,
                          m["rows"], m["rmse"], m["mae"], m["r2"]))
         return _write_result(spark, "gradient_boosting", spark.createDataFrame(rows, GB_COLUMNS))
@@ -184,14 +185,16 @@ MC_SCHEMA = T.StructType(
 )
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistence, least squares, forest and the three boosted presets side by side on val."""
+def model_comparison(
+    spark: SparkSession, data_dir: str, presets: dict[str, BoostingParams] = GBT_PRESETS, trees: int = DEFAULTS.forest_trees
+) -> DataFrame:
+    """Persistence, least squares, a forest and the boosted presets side by side on val."""
     data = ModelingData(spark, data_dir)
     try:
         specs = {
             "linear_regression": ModelSpec("linear_regression", "core"),
-            "random_forest": ModelSpec("random_forest", "core"),
-            **{f"gradient_boosting_{n}": gbt("core", n) for n in GBT_PRESETS},
+            "random_forest": ModelSpec("random_forest", "core", forest_trees=trees),
+            **{f"gradient_boosting_{n}": gbt("core", p) for n, p in presets.items()},
         }
         results = _val_metrics(data, list(specs.values()))
         val = splits.split_rows(data.window, "val")
@@ -228,15 +231,15 @@ def _mean(values: list) -> float | None:
     return sum(vals) / len(vals) if len(vals) == len(values) and vals else None
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best boosted preset on the served feature set over three expanding time folds.
+def cross_validate(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    """Boosted trees on the served feature set over three expanding time folds.
 
     The run result (parameters, row counts, per-fold and mean metrics) is written
     as JSON beside the table.
     """
     data = ModelingData(spark, data_dir)
     try:
-        spec = gbt(SERVED_FEATURE_SET, "best")
+        spec = gbt(SERVED_FEATURE_SET, params)
         (folds,), n, bounds = _cv(data, SERVED_FEATURE_SET, [spec])
         rows = []
         for (i, lo, hi), m in zip(bounds, folds):
@@ -254,22 +257,20 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
                       for (i, lo, hi), m in zip(bounds, folds)],
             "mean": {k: _mean([m[k] for m in folds]) for k in ("rmse", "mae", "r2")},
         }
-        with open(os.path.join(run_dir, "run_result.json"), "w") as fh:
-            json.dump(run, fh, indent=2)
-        result = spark.read.parquet(os.path.join(run_dir, "result"))
-        return result
+        spark.createDataFrame([(json.dumps(run),)], "value STRING").coalesce(1).write.text(os.path.join(run_dir, "run"))
+        return spark.read.parquet(os.path.join(run_dir, "result"))
     finally:
         data.release()
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five explicit boosted-tree configurations cross-validated on the core features, ranked by mean RMSE."""
+def grid_search(spark: SparkSession, data_dir: str, grid: Sequence[BoostingParams] = GBT_GRID) -> DataFrame:
+    """Explicit boosted-tree configurations cross-validated on the core features, ranked by mean RMSE."""
     data = ModelingData(spark, data_dir)
     try:
-        specs = [ModelSpec("gradient_boosting", "core", p) for p in GBT_GRID]
+        specs = [ModelSpec("gradient_boosting", "core", p) for p in grid]
         per_spec, _, _ = _cv(data, "core", specs)
         scored = []
-        for cid, (p, folds) in enumerate(zip(GBT_GRID, per_spec), start=1):
+        for cid, (p, folds) in enumerate(zip(grid, per_spec), start=1):
             scored.append([cid, p, _mean([m["rmse"] for m in folds]), _mean([m["mae"] for m in folds]), _mean([m["r2"] for m in folds])])
         order = sorted(scored, key=lambda r: (r[2] is None, r[2] if r[2] is not None else 0.0, r[0]))
         rank = {r[0]: i for i, r in enumerate(order, start=1)}
@@ -282,14 +283,14 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         data.release()
 
 
-def feature_set_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best preset cross-validated on the capacity, location and lag feature sets."""
+def feature_set_cv(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    """Boosted trees cross-validated on the capacity, location and lag feature sets."""
     data = ModelingData(spark, data_dir)
     try:
         rows = []
         sets = ["core_plus_capacity", "core_plus_lat_lon", SERVED_FEATURE_SET]
         data.window, data.training  # materialise the shared row sets before the threads start
-        results = run_parallel([(lambda fs=fs: _cv(data, fs, [gbt(fs, "best")])) for fs in sets], workers=3)
+        results = run_parallel([(lambda fs=fs: _cv(data, fs, [gbt(fs, params)])) for fs in sets], workers=3)
         for fs, ((folds,), n, _) in zip(sets, results):
             rows.append((fs, len(FEATURE_SETS[fs]), n, _mean([m["rmse"] for m in folds]),
                          _mean([m["mae"] for m in folds]), _mean([m["r2"] for m in folds])))
@@ -299,12 +300,12 @@ def feature_set_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         data.release()
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best preset fitted on train and scored on val for each of the four feature sets, ranked by RMSE."""
+def feature_set_comparison(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    """Boosted trees fitted on train and scored on val for each of the four feature sets, ranked by RMSE."""
     data = ModelingData(spark, data_dir)
     try:
         sets = list(FEATURE_SETS)
-        results = _val_metrics(data, [gbt(fs, "best") for fs in sets])
+        results = _val_metrics(data, [gbt(fs, params) for fs in sets])
         train_counts = {fs: splits.split_rows(data.rows_for(fs), "train").count() for fs in sets}
         ranked = sorted(zip(sets, results), key=lambda r: (r[1]["rmse"] is None, r[1]["rmse"] or 0.0, r[0]))
         rank = {fs: i for i, (fs, _) in enumerate(ranked, start=1)}
@@ -368,14 +369,14 @@ HOLDOUT_COLUMNS = (
 )
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the best preset on the development set, score the test split once, save the model."""
+def holdout_evaluation(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    """Fit boosted trees on the development set, score the test split once, save the model."""
     data = ModelingData(spark, data_dir)
     try:
         training = data.training
         split_sizes = {r.split: r.rows for r in splits.chronological_split(training).collect()}
         dev = splits.development_set(training)
-        spec = gbt(SERVED_FEATURE_SET, "best")
+        spec = gbt(SERVED_FEATURE_SET, params)
         model = data.model("training", "dev", dev, spec)
         test = splits.split_rows(training, "test")
         run_id = uuid.uuid4().hex
@@ -428,14 +429,14 @@ RESIDUAL_COLUMNS = [
 _RESIDUALS: dict[tuple, str] = {}
 
 
-def residual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation residuals of the best preset fitted on train with the served features (written once per run)."""
-    key = (id(spark.sparkContext._jsc), data_identity(spark, data_dir))
+def residual_rows(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    """Validation residuals of boosted trees fitted on train with the served features (written once per run)."""
+    key = (spark.sparkContext.applicationId, data_identity(spark, data_dir), params)
     path = _RESIDUALS.get(key)
-    if path is None or not os.path.exists(path):
+    if path is None:
         data = ModelingData(spark, data_dir)
         try:
-            spec = gbt(SERVED_FEATURE_SET, "best")
+            spec = gbt(SERVED_FEATURE_SET, params)
             model = data.split_model(SERVED_FEATURE_SET, "train", spec)
             val = splits.split_rows(data.training, "val")
             scored = predict(model, val, SERVED_FEATURE_SET)
@@ -449,8 +450,8 @@ def residual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return residual_rows(spark, data_dir)
+def residuals(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
+    return residual_rows(spark, data_dir, params)
 
 
 def describe_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.config import GBT_PRESETS
+from dockcast.config import DEFAULTS, GBT_PRESETS, SERVED_FEATURE_SET, BoostingParams
 from dockcast.operators import metrics, splits
 from dockcast.operators.modeling import FitCache, ModelSpec, fit, predict
 from dockcast.plans import features as feature_jobs
+from dockcast.plans import models
 
 CORE = "free_bikes_current DOUBLE, empty_slots_current DOUBLE, hour_of_day INT, is_weekend BOOLEAN"
 
@@ -152,3 +153,59 @@ def test_saved_models_are_found_by_the_next_application(tmp_path):
     run = lambda step: subprocess.run([sys.executable, "-c", APPLICATION, step], env=env, capture_output=True, text=True, timeout=300)
     assert run("save").returncode == 0
     assert "found second first None" in run("load").stdout
+
+
+FEW, FEWER = BoostingParams(4, 0.3, 3, 1, 1.0), BoostingParams(1, 0.1, 1, 1, 1.0)
+
+
+def errors(rows) -> tuple[int, float, float]:
+    """Rows, RMSE and MAE of predictions, worked out without Spark."""
+    off = rows["prediction"].astype(float) - rows["free_bikes_next_hour"].astype(float)
+    return len(off), float(np.sqrt((off**2).mean())), float(off.abs().mean())
+
+
+def test_holdout_metrics_are_those_of_the_saved_model(spark, sf0001):
+    row = models.holdout_evaluation(spark, sf0001, FEW).first()
+    saved = models.load_saved(spark, models.model_store(spark, sf0001), row.run_id)
+    training = feature_jobs.training_rows(spark, sf0001)
+    test = training.where(F.col("hour_timestamp") >= F.lit(DEFAULTS.val_end))
+    assert (row.test_rows, row.rmse, row.mae) == pytest.approx(errors(predict(saved.load(), test, saved.feature_set_name).toPandas()))
+    assert row.dev_rows == row.train_rows + row.val_rows == training.count() - row.test_rows
+    assert saved.feature_set_name == row.feature_set_name == SERVED_FEATURE_SET
+
+
+def test_residuals_and_comparison_agree_on_the_served_features(spark, sf0001):
+    rows = models.residuals(spark, sf0001, FEW).toPandas()
+    assert np.allclose(rows.residual, rows.free_bikes_next_hour - rows.prediction) and np.allclose(rows.abs_residual, rows.residual.abs())
+    compared = {r.feature_set: r for r in models.feature_set_comparison(spark, sf0001, FEW).collect()}
+    served = compared[SERVED_FEATURE_SET]
+    assert len(compared) == 4 and (served.val_rows, served.rmse, served.mae) == pytest.approx(errors(rows))
+    assert [r.rank for r in sorted(compared.values(), key=lambda r: (r.rmse, r.feature_set))] == [1, 2, 3, 4]
+
+
+def test_cross_validation_averages_its_folds(spark, sf0001):
+    found = {r.fold: r for r in models.cross_validate(spark, sf0001, FEW).collect()}
+    folds = [found[i] for i in (1, 2, 3)]
+    for column in ("rmse", "mae", "r2"):
+        assert found[0][column] == pytest.approx(np.mean([f[column] for f in folds]))
+    for earlier, later in zip(folds, folds[1:]):
+        assert later.train_rows == earlier.train_rows + earlier.validate_rows
+    by_set = {r.feature_set: r for r in models.feature_set_cv(spark, sf0001, FEW).collect()}
+    assert len(by_set) == 3 and by_set[SERVED_FEATURE_SET].mean_rmse == pytest.approx(found[0].rmse)
+    assert by_set[SERVED_FEATURE_SET].dev_rows == folds[-1].train_rows + folds[-1].validate_rows
+
+
+def test_grid_search_ranks_by_error(spark, sf0001):
+    first, second = models.grid_search(spark, sf0001, [FEWER, FEW]).orderBy("config_id").collect()
+    assert (first.n_estimators, second.n_estimators) == (1, 4) and (first.rank, second.rank) == (2, 1) and first.mean_rmse > second.mean_rmse
+
+
+def test_model_comparison_holds_every_model_and_persistence(spark, sf0001):
+    found = {r.model_name: r for r in models.model_comparison(spark, sf0001, {"few": FEW}, trees=3).collect()}
+    assert set(found) == {"persistence", "linear_regression", "random_forest", "gradient_boosting_few"}
+    least_squares = models.linear_regression(spark, sf0001).withColumnRenamed("actual", "free_bikes_next_hour").toPandas()
+    row = found["linear_regression"]
+    assert (row.rows, row.rmse, row.mae) == pytest.approx(errors(least_squares))
+    boosted = models.gradient_boosting(spark, sf0001, {"few": FEW}).first()
+    assert (boosted.preset, boosted.rmse) == ("few", pytest.approx(found["gradient_boosting_few"].rmse))
+    assert len({r.rows for r in found.values()}) == 1
