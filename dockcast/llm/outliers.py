@@ -86,7 +86,7 @@ def _measures() -> dict[str, Column]:
 def _with_stratum(rows: DataFrame) -> DataFrame:
     """Adds ``stratum``: language and source; sources with few rows share their language's,
     and languages that still have few share one."""
-    pair = F.to_json(F.struct("lang", "source"))
+    pair = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})  # else a null source looks like the whole language
     sizes = rows.groupBy("lang", "source").count()
     small = F.when(F.col("count") < LEAST_ROWS, F.col("count"))
     in_language = F.sum(small).over(Window.partitionBy("lang"))
