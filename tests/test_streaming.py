@@ -14,7 +14,7 @@ from dockcast.operators import features, scoring
 from dockcast.operators.modeling import ModelSpec, fit
 from dockcast.plans.ingest import ingest_batch
 from dockcast.sources import tables
-from dockcast.streaming import ingest_stream, score_stream
+from dockcast.streaming import compaction, ingest_stream, score_stream
 
 T0 = datetime(2026, 3, 16, 8, 0)
 
@@ -99,6 +99,32 @@ def test_stream_ingest_equals_batch_across_restart(spark, tmp_path):
     assert got[("a", T0 - timedelta(minutes=600))] == 2
 
 
+def test_compaction_changes_no_row_and_the_stream_goes_on(spark, tmp_path):
+    tmp = str(tmp_path)
+    stations, history = _base(spark, tmp)
+    rows = _documents()
+    store = os.path.join(tmp, "store")
+    state = ingest_stream.IngestState(spark, os.path.join(tmp, "state"), stations, history)
+    for first, last in ((0, 3), (3, len(rows))):
+        _land(spark, rows, os.path.join(tmp, "landing"), first, last)
+        ingest_stream.run_until_caught_up(spark, os.path.join(tmp, "landing"), state, os.path.join(tmp, "checkpoint"))
+        state = compaction.compact(compaction.compact(state, store), store)
+
+    result = ingest_batch(
+        spark.createDataFrame(rows, schemas.SNAPSHOTS), spark.read.parquet(stations), spark.read.parquet(history),
+        os.path.join(tmp, "b", "stations"), os.path.join(tmp, "b", "history"), os.path.join(tmp, "b", "q"),
+    )
+    whole_history = tables.read_history_paths(spark, [history, result.history_increment_path])
+    expected = {"stations": spark.read.parquet(result.stations_path), "history": whole_history, "hourly_state": features.hourly_state(whole_history)}
+    latest = compaction.read_latest(spark, store)
+    for name, table in expected.items():
+        assert latest[name].exceptAll(table).count() == 0 and table.exceptAll(latest[name]).count() == 0
+    latest["stations"] = latest["stations"].union(spark.createDataFrame([("new", "New", 0.0, 0.0)], schemas.STATIONS))
+    found = {r.station_id: r for r in compaction.station_activity(**latest).collect()}
+    assert (found["a"].readings, found["a"].hours, found["a"].free_bikes, found["a"].mean_hourly_free_bikes) == (3, 2, 7, 4.5)
+    assert (found["new"].readings, found["new"].hours, found["new"].last_timestamp) == (0, 0, None)
+
+
 def test_stream_score_equals_batch(spark, tmp_path):
     tmp = str(tmp_path)
     stations_df = spark.createDataFrame([("s1", "S", 48.0, 2.0)], schemas.STATIONS)
