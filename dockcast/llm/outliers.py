@@ -1,9 +1,9 @@
 """Quality rules: per-text statistics and robust multivariate outliers.
 
 Within each language and source, the minimum covariance determinant method finds the centre
-and spread of the three quarters of documents that lie closest together. A document whose
-statistics lie too far from that centre, in units of that spread, is rejected. All of it is
-DataFrame code.
+and spread of the half of the documents that lie closest together, so that outliers can't shape
+them until they are nearly as many as the rest. A document whose statistics lie too far from
+that centre, in units of that spread, is rejected. All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ WINDOW_WORDS = 5
 MEASURES = ["word_length", "symbol_share", "repeated_lines", "repeated_words"]
 #: Spread below which a measure's differences mean nothing, added to every estimate.
 LEAST_SPREAD = {"word_length": 0.15, "symbol_share": 0.4, "repeated_lines": 0.6, "repeated_words": 0.8}
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 #: Scales the core's covariance to that of normal data in four dimensions.
-CORE_FACTOR = 1.485
+CORE_FACTOR = 2.109
 #: The 0.9999 quantile of the chi-squared distribution with four degrees of freedom.
 FARTHEST = 23.51
 STEPS = 4
