@@ -2,8 +2,8 @@
 
 A k-mer (``SPAN`` code points) is chosen when the smallest hash among its inner substrings
 (``INNER`` code points) is that of its first or last one. The choice depends on the k-mer
-alone, so the same passage gives the same anchors wherever it stands, and no run of text
-longer than a window is left without one.
+alone, so the same passage gives the same anchors wherever it stands, and every run of 44 code
+points holds one. Shorter texts without any have one anchor for their whole content.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.tables import task_count, with_following_row
 
-SPAN, INNER = 48, 8
+SPAN, INNER = 24, 4
 BUCKETS_PER_TASK = 4
 _BASE = 0x9E3779B97F4A7C15
 
@@ -37,16 +37,22 @@ def _joined(left: np.ndarray, right: np.ndarray, gap: int) -> np.ndarray:
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions (code points) and 32-bit hashes of the chosen k-mers, in text order.
 
-    A text shorter than a k-mer has one anchor for its whole content, an empty text none.
+    A text without a chosen k-mer has one anchor for its whole content, an empty text none.
     """
-    if len(text) < SPAN:
-        whole = [zlib.crc32(text.encode("utf-8", "surrogatepass"))] if text else []
-        return np.zeros(len(whole), dtype=np.int64), np.array(whole, dtype=np.uint32)
+    at, hashes = _chosen(text) if len(text) >= SPAN else ([], [])
+    if len(at):
+        return at, hashes
+    whole = [zlib.crc32(text.encode("utf-8", "surrogatepass"))] if text else []
+    return np.zeros(len(whole), dtype=np.int64), np.array(whole, dtype=np.uint32)
+
+
+def _chosen(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen k-mers of a text that holds at least one k-mer."""
     one = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
     by_length = {1: one}
-    for half in (1, 2, 4, 8, 16):
+    for half in (1, 2, 4, 8):
         by_length[2 * half] = _joined(by_length[half], by_length[half], half)
-    spans = _joined(by_length[32], by_length[SPAN - 32], 32)
+    spans = _joined(by_length[16], by_length[SPAN - 16], 16)
     inner = _mixed(by_length[INNER])
     window = SPAN - INNER + 1
     least, width = inner, 1
@@ -59,7 +65,7 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Share of distinct anchors in common, 0 to 1; two texts without anchors are alike."""
+    """Share of distinct anchors in common, 0 to 1; two empty texts are alike."""
     left, right = np.unique(left), np.unique(right)
     if not len(left) + len(right):
         return 1.0
