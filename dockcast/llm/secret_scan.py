@@ -4,8 +4,10 @@ Each long token is held against the hypothesis that it is made of words. Three t
 it in the alphabet of its inferred encoding: how even its characters are (chi-squared), how
 often it changes between kinds of characters (runs), and how far a character tells the next
 one (serial correlation). A short token can't depart far from what words would give, so the
-tests take its length into account. The false-discovery rate is then controlled over all
-tokens of the table, within bands of like length. All of it is DataFrame code.
+tests take its length into account. Letters alone, whatever their case, are also searched for
+rare letters, and digits alone are held against written numbers instead of words. The
+false-discovery rate is then controlled over all tokens of the table, within groups of one
+alphabet and like length. All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -27,10 +29,17 @@ DISCOVERY_RATE = 0.01
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 #: Encodings in the order they are tried: pattern and size of the alphabet.
-ENCODINGS = [(r"^[0-9]+$", 10), (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 16), (r"^(?:[A-Z]+|[a-z]+)$", 26), (r"^(?:[A-Z0-9]+|[a-z0-9]+)$", 36), (r"^[A-Za-z0-9]+$", 62)]
+ENCODINGS = [(r"^[0-9]+$", 10), (r"^[a-z]+$", 26), (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 16), (r"^(?:[A-Z0-9]+|[a-z0-9]+)$", 36), (r"^[A-Za-z0-9]+$", 62)]
 #: In words, two characters agree about this often; letters follow letters of their own case
 #: but for one change in five; and neighbours' places in the alphabet go together.
 WORD_MATCHES, WORD_CHANGES, WORD_CORRELATION = 0.065, 0.2, 0.4
+#: Within words, vowels and consonants take turns more often than in random letters, rare
+#: letters are few, and places in the alphabet don't go together.
+VOWELS, COMMON = "aeiouy", "acdehilmnorstu"
+VOWEL_CHANGES, RARE_SHARE = 0.6, 0.17
+#: Written numbers repeat digits, and small digits follow small ones.
+NUMBER_MATCHES, NUMBER_CHANGES = 0.2, 0.25
+DATE_TIME = r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{0,6})?"
 
 
 def let(value: Column, body) -> Column:
@@ -58,32 +67,53 @@ def located(text: Column, pattern: str) -> Column:
     return let(found, lambda m: F.when(F.size(m) == 0, empty).otherwise(placed(m, F.split(text, pattern))))
 
 
-def _word_likeness(token: Column) -> Column:
-    """Log-odds of the p-value of a token under the hypothesis that it is made of words."""
-    size = F.lit(67.0)
+def _content(token: Column) -> Column:
+    """What is tested of a token: letters alone or digits alone without the signs between them,
+    letters in lower case and digits without dates; any other token whole."""
+    bare = F.translate(token, "+/_=-", "")
+    return F.when(~token.rlike("[0-9]"), F.lower(bare)).when(~token.rlike("[A-Za-z]"), F.regexp_replace(bare, DATE_TIME, "")).otherwise(token)
+
+
+def _alphabet(content: Column) -> Column:
+    size = F.lit(67)
     for pattern, letters in reversed(ENCODINGS):
-        size = F.when(token.rlike(pattern), F.lit(float(letters))).otherwise(size)
-    kind = F.translate(token, SYMBOLS, "A" * 26 + "a" * 26 + "0" * 10 + "+" * 5)
+        size = F.when(content.rlike(pattern), F.lit(letters)).otherwise(size)
+    return size
+
+
+def _word_likeness(token: Column) -> Column:
+    """Log-odds of the p-value of a token's content under the hypothesis that it is made of words,
+    or of written numbers if it has digits alone."""
+    size = _alphabet(token).cast("double")
+    kind = F.when(size == 26, F.translate(token, VOWELS + "bcdfghjklmnpqrstvwxz", "a" * 6 + "b" * 20))
+    kind = kind.when(size == 10, F.translate(token, "0123456789", "0" * 5 + "5" * 5))
+    kind = kind.otherwise(F.translate(token, SYMBOLS, "A" * 26 + "a" * 26 + "0" * 10 + "+" * 5))
+    rare = F.length(F.translate(token, COMMON, "")).cast("double")
 
     def tested(t: Column) -> Column:
         n, k, places = t["n"], t["size"], t["places"]
+        letters, digits = k == 26, k == 10
+        matches = F.when(digits, NUMBER_MATCHES).otherwise(WORD_MATCHES)
+        turns = F.when(letters, VOWEL_CHANGES).when(digits, NUMBER_CHANGES).otherwise(WORD_CHANGES)
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
         squares = total(F.transform(F.array_distinct(places), lambda p: F.pow(F.size(F.filter(places, lambda q: q == p)).cast("double"), F.lit(2.0))))
         uneven = squares * k / n - n
-        tilt = F.greatest(k * WORD_MATCHES - 1, F.lit(0.0))
+        tilt = F.greatest(k * matches - 1, F.lit(0.0))
         chi = (uneven - (k - 1) - (n - 1) * tilt) / F.sqrt(2 * (k - 1) + 4 * (n - 1) * tilt)
         changes = F.size(F.filter(t["kinds"], lambda c, i: c != F.get(t["kinds"], i - 1))).cast("double")
-        runs = ((n - 1) * WORD_CHANGES - changes) / F.sqrt((n - 1) * WORD_CHANGES * (1 - WORD_CHANGES))
+        runs = F.when(letters, -1.0).otherwise(1.0) * ((n - 1) * turns - changes) / F.sqrt((n - 1) * turns * (1 - turns))
         mean = total(places) / n
         spread = total(F.transform(places, lambda p: (p - mean) * (p - mean)))
         together = total(F.transform(places, lambda p, i: F.coalesce((p - mean) * (F.get(places, i - 1) - mean), F.lit(0.0))))
-        serial = (F.when(spread > 0, together / spread).otherwise(1.0) - WORD_CORRELATION) * F.sqrt(n)
-        z = (chi + runs + serial) / math.sqrt(3)
+        serial = (F.when(spread > 0, together / spread).otherwise(1.0) - F.when(letters, 0.0).otherwise(WORD_CORRELATION)) * F.sqrt(n)
+        common = (n * RARE_SHARE - t["rare"]) / F.sqrt(n * RARE_SHARE * (1 - RARE_SHARE))
+        z = F.when(letters, (chi + runs + serial + common) / 2).otherwise((chi + runs + serial) / math.sqrt(3))
         return 1.5976 * z + 0.070566 * z * z * z  # a close fit to the normal distribution's log-odds
 
     letters = F.split(token, "")
     places = F.transform(letters, lambda c: F.instr(F.lit(SYMBOLS), c).cast("double"))
-    return let(F.struct(F.length(token).cast("double").alias("n"), size.alias("size"), places.alias("places"), F.split(kind, "").alias("kinds")), tested)
+    parts = F.struct(F.length(token).cast("double").alias("n"), size.alias("size"), places.alias("places"), F.split(kind, "").alias("kinds"), rare.alias("rare"))
+    return F.when(F.length(token) > 1, let(parts, tested)).otherwise(60.0)  # signs or dates alone leave nothing to test
 
 
 def _tidy(spans: Column, kind: str) -> Column:
@@ -94,30 +124,31 @@ def _found(text: Column) -> tuple[Column, Column]:
     """Spans of the fixed patterns, and long tokens apart from them with length and log-odds."""
     assigned = F.filter(located(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= 6)
     fixed = F.concat(_tidy(assigned, "assign"), _tidy(located(text, ACCESS), "access"), _tidy(located(text, HEX), "hex"))
-    # words of letters alone are never taken for keys, and most long tokens are such
-    mixed = F.filter(located(text, LONG_TOKEN), lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]"))
-    tokens = F.transform(mixed, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _word_likeness(s["match"]).alias("odds")))
-    return F.sort_array(fixed), tokens
+
+    def tested(span: Column) -> Column:
+        return let(_content(span["match"]), lambda c: F.struct(span["start"].alias("start"), span["end"].alias("end"), _alphabet(c).alias("alphabet"), _word_likeness(c).alias("odds")))
+
+    return F.sort_array(fixed), F.transform(located(text, LONG_TOKEN), tested)
 
 
 def _limits(found: DataFrame) -> dict[int, float]:
-    """For each length band, the log-odds up to which tokens count as random.
+    """For each group of tokens, the log-odds up to which tokens count as random.
 
     Benjamini and Hochberg's rule over all tokens: the largest p-value ``p`` with
     ``p * tokens <= rate * tokens up to p``. P-values are counted in steps, each taken at its
     upper end, so a few thousand rows stand for any number of tokens.
     """
-    tokens = found.select(F.explode("tokens").alias("t")).select(_band(F.col("t")).alias("band"), F.greatest(F.ceil(F.col("t.odds") * 10) / 10, F.lit(-60.0)).alias("odds"))
-    steps = tokens.where("odds < 0").groupBy("band", "odds").count()
-    sizes = tokens.groupBy("band").agg(F.count("*").alias("total"))
-    below = F.sum("count").over(Window.partitionBy("band").orderBy("odds"))
-    passing = steps.withColumn("below", below).join(sizes, "band").where(F.col("total") / (1 + F.exp(-F.col("odds"))) <= DISCOVERY_RATE * F.col("below"))
-    return {row["band"]: row["odds"] for row in passing.groupBy("band").agg(F.max("odds").alias("odds")).collect()}
+    tokens = found.select(F.explode("tokens").alias("t")).select(_group(F.col("t")).alias("group"), F.greatest(F.ceil(F.col("t.odds") * 10) / 10, F.lit(-60.0)).alias("odds"))
+    steps = tokens.where("odds < 0").groupBy("group", "odds").count()
+    sizes = tokens.groupBy("group").agg(F.count("*").alias("total"))
+    below = F.sum("count").over(Window.partitionBy("group").orderBy("odds"))
+    passing = steps.withColumn("below", below).join(sizes, "group").where(F.col("total") / (1 + F.exp(-F.col("odds"))) <= DISCOVERY_RATE * F.col("below"))
+    return {row["group"]: row["odds"] for row in passing.groupBy("group").agg(F.max("odds").alias("odds")).collect()}
 
 
-def _band(token: Column) -> Column:
-    """Doublings of the length; a text's length bounds their number."""
-    return F.floor(F.log2((token["end"] - token["start"]).cast("double"))).cast("int")
+def _group(token: Column) -> Column:
+    """Alphabet and doublings of the length; a text's length bounds their number."""
+    return token["alphabet"] * 100 + F.floor(F.log2((token["end"] - token["start"]).cast("double"))).cast("int")
 
 
 def _spans(fixed: Column, tokens: Column, limits: dict[int, float]) -> Column:
@@ -128,8 +159,8 @@ def _spans(fixed: Column, tokens: Column, limits: dict[int, float]) -> Column:
 
 def _passes(token: Column, limits: dict[int, float]) -> Column:
     passed = F.lit(False)
-    for band, odds in limits.items():
-        passed = passed | ((_band(token) == band) & (token["odds"] <= odds))
+    for group, odds in limits.items():
+        passed = passed | ((_group(token) == group) & (token["odds"] <= odds))
     return passed
 
 
