@@ -131,13 +131,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Fits on up to ``sample_rows`` labelled documents that are not held out.
 
     The sample is the labelled ids of lowest hash, so it is the same in every run. An id with
-    several labels counts as toxic if one of them says so; null labels are left out. Texts
-    become terms on the executors; only the sample's terms reach the driver.
+    several labels counts as toxic if one of them says so; null labels are left out. Of several
+    rows with one id, the least text is learnt from. Texts become terms on the executors; only
+    the sample's terms reach the driver.
     """
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     # at most sample_rows pairs of numbers, whatever the size of the tables
-    sampled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    sampled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
