@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import lattice, mixing, outliers, packing, secret_scan, simhash, syncmers, token_files, toxicity, wordpiece
+from dockcast.llm import alignment, lattice, mixing, outliers, packing, secret_scan, sequence_packing, simhash, syncmers, token_files, toxicity, wordpiece
 from dockcast.llm.tables import read_table
 
 END_ID = 2
+#: The fewest sequences need no other limit than tokens; the other two are what so many tokens can take.
+SEQUENCE_ROOM = sequence_packing.Room(tokens=2048, documents=2048, attention=2048**2)
 SHINGLE_WORDS, MOST_BITS = 4, 4
 SHARDS = 24
 MIXTURE_WEIGHTS = {
@@ -73,6 +75,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.shards(read_table(spark, data_dir, "documents"), SHARDS)
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in as few training sequences as possible."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        return sequence_packing.packed_sequences(read_table(spark, data_dir, "documents"), file.read(), 0, SEQUENCE_ROOM)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as tokenizer, open(tokenizer_file("piece_bpe_32k.model"), "rb") as pieces:
+        return alignment.token_alignment(read_table(spark, data_dir, "documents"), tokenizer.read(), pieces.read())
+
+
 def text_form() -> Column:
     """The domain of a document: the table names none, so the length of its text stands in."""
     length = F.coalesce(F.length("text"), F.lit(0))

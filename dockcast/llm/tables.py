@@ -1,9 +1,12 @@
-"""Helpers that several text operators share: stored tables and ordered buckets."""
+"""Helpers that several text operators share: stored tables, runs of text, ordered buckets."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +39,17 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def runs_of_text(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes of text each; a longer text ends its range."""
+    before = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype("int64")
+    before = before.cumsum() - before
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(before.searchsorted(before[first] + size)))
+        yield first, last
+        first = last
+
+
 def ordered_buckets(docs: DataFrame, buckets: int) -> DataFrame:
     """Adds ``bucket``, an int that never falls as ``doc_id`` rises; null ids come first.
 
