@@ -49,7 +49,8 @@ def data_identity(spark: SparkSession, data_dir: str) -> str:
     """Path and a digest of the input files: a changed, added or removed file changes it."""
     parts = [data_dir.rstrip("/")]
     for name in ("stations", "availability_history"):
-        files = spark.read.parquet(tables.table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        # lists the files; their contents are not read
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables.table_path(data_dir, name)).select("path", "length", "modificationTime")
         digest = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
         parts.append(f"{name}:{digest[0]}:{digest[1]}")
     return "|".join(parts)
@@ -343,54 +344,83 @@ METADATA_COLUMNS = "run_id STRING, run_name STRING, feature_set_name STRING, mod
 
 
 def record_model(spark: SparkSession, store: str, run_id: str, details: dict) -> None:
-    """Writes a saved model's metadata, which makes it the current one.
-
-    This comes last, so readers see either the earlier model or the whole new one.
-    """
+    """Writes a saved model's metadata. This comes last, so readers never see half a model."""
     row = (run_id, DEFAULTS.holdout_run_name, SERVED_FEATURE_SET, DEFAULTS.served_model_name, time.time(), json.dumps(details))
     spark.createDataFrame([row], METADATA_COLUMNS).coalesce(1).write.json(f"{store}/metadata/run={run_id}")
 
 
-def load_saved(spark: SparkSession, store: str, run_id: str | None = None) -> SavedModel | None:
-    """The saved model of ``run_id``, or the one recorded last; None if there is no such model."""
+def saved_models(spark: SparkSession, store: str, kind: str = "metadata") -> DataFrame:
+    """The metadata of all saved models, or with ``promotions`` of those promoted, once each time."""
     try:
-        known = spark.read.schema(METADATA_COLUMNS).json(f"{store}/metadata/run=*")
+        return spark.read.schema(METADATA_COLUMNS).json(f"{store}/{kind}/*")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    row = (known if run_id is None else known.where(F.col("run_id") == run_id)).orderBy(F.desc("saved_at")).first()
-    return row and SavedModel(f"{store}/{row.run_id}", row.run_id, row.run_name, row.feature_set_name, row.model_name)
+        return spark.createDataFrame([], METADATA_COLUMNS)
 
 
-HOLDOUT_COLUMNS = (
-    "run_id STRING, feature_set_name STRING, model_name STRING, train_rows BIGINT, val_rows BIGINT, "
-    "dev_rows BIGINT, test_rows BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"
-)
+def promote(spark: SparkSession, store: str, run_id: str) -> SavedModel:
+    """Makes the saved model of ``run_id`` the served one, whatever is saved later.
+
+    The promotion is one new record with the model's whole metadata, and the latest record holds.
+    An unknown ``run_id`` is an error and changes nothing.
+    """
+    row = saved_models(spark, store).where(F.col("run_id") == run_id).first()
+    if row is None:
+        raise LookupError(f"no saved model {run_id} in {store}")
+    promoted = spark.createDataFrame([row], METADATA_COLUMNS).withColumn("saved_at", F.lit(time.time()))
+    promoted.coalesce(1).write.json(f"{store}/promotions/{uuid.uuid4().hex}")
+    return _saved(store, row)
+
+
+def _saved(store: str, row) -> SavedModel:
+    return SavedModel(f"{store}/{row.run_id}", row.run_id, row.run_name, row.feature_set_name, row.model_name)
+
+
+def load_saved(spark: SparkSession, store: str, run_id: str | None = None) -> SavedModel | None:
+    """The saved model of ``run_id``, or the served one; None if there is no such model.
+
+    The served model is the one promoted last. Until one is promoted, it is the one saved last.
+    """
+    latest = F.desc("saved_at")
+    if run_id is not None:
+        row = saved_models(spark, store).where(F.col("run_id") == run_id).first()
+    else:
+        row = saved_models(spark, store, "promotions").orderBy(latest).first() or saved_models(spark, store).orderBy(latest).first()
+    return row and _saved(store, row)
+
+
+def save_candidate(data: ModelingData, store: str, params: BoostingParams, name: str | None = None) -> str:
+    """Fits on the development set, scores the test split once and saves the model; returns its run id.
+
+    The test metrics are those of the saved model, read back. They are kept with its metadata.
+    """
+    spark, training = data.spark, data.training
+    split_sizes = {r.split: r.rows for r in splits.chronological_split(training).collect()}
+    spec, run_id = gbt(SERVED_FEATURE_SET, params), uuid.uuid4().hex
+    model = data.model("training", "dev", splits.development_set(training), spec)
+    model.write().save(f"{store}/{run_id}/model")
+    found = _metrics_row(_scored(PipelineModel.load(f"{store}/{run_id}/model"), splits.split_rows(training, "test"), SERVED_FEATURE_SET))
+    test_metrics = {k: found[k] for k in ("rmse", "mae", "r2")}
+    record_model(spark, store, run_id, {"preset": name, "params": spec.params(), "split_sizes": split_sizes, "test_metrics": test_metrics})
+    return run_id
+
+
+DETAILS = "preset STRING, split_sizes STRUCT<train: BIGINT, val: BIGINT, test: BIGINT>, test_metrics STRUCT<rmse: DOUBLE, mae: DOUBLE, r2: DOUBLE>"
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, params: BoostingParams = BEST) -> DataFrame:
     """Fit boosted trees on the development set, score the test split once, save the model."""
     data = ModelingData(spark, data_dir)
     try:
-        training = data.training
-        split_sizes = {r.split: r.rows for r in splits.chronological_split(training).collect()}
-        dev = splits.development_set(training)
-        spec = gbt(SERVED_FEATURE_SET, params)
-        model = data.model("training", "dev", dev, spec)
-        test = splits.split_rows(training, "test")
-        run_id = uuid.uuid4().hex
         store = model_store(spark, data_dir)
-        model.write().save(f"{store}/{run_id}/model")
-        reloaded = PipelineModel.load(f"{store}/{run_id}/model")
-        m = _metrics_row(_scored(reloaded, test, SERVED_FEATURE_SET))
-        test_metrics = {k: m[k] for k in ("rmse", "mae", "r2")}
-        record_model(spark, store, run_id, {"params": spec.params(), "split_sizes": split_sizes, "test_metrics": test_metrics})
-        row = (run_id, SERVED_FEATURE_SET, DEFAULTS.served_model_name, split_sizes["train"], split_sizes["val"],
-               split_sizes["train"] + split_sizes["val"], split_sizes["test"], m["rmse"], m["mae"], m["r2"])
-        return _write_result(spark, "holdout_evaluation", spark.createDataFrame([row], HOLDOUT_COLUMNS))
+        run_id = save_candidate(data, store, params)
     finally:
         data.release()
+    saved = saved_models(spark, store).where(F.col("run_id") == run_id).withColumn("of", F.from_json("details", DETAILS))
+    sizes = [F.col(f"of.split_sizes.{s}").alias(f"{s}_rows") for s in ("train", "val", "test")]
+    dev = (F.col("of.split_sizes.train") + F.col("of.split_sizes.val")).alias("dev_rows")
+    return _write_result(spark, "holdout_evaluation", saved.select("run_id", "feature_set_name", "model_name", *sizes[:2], dev, sizes[2], "of.test_metrics.*"))
 
 
 def served_model(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> SavedModel:

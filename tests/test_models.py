@@ -13,7 +13,9 @@ from dockcast.config import DEFAULTS, GBT_PRESETS, SERVED_FEATURE_SET, BoostingP
 from dockcast.operators import metrics, splits
 from dockcast.operators.modeling import FitCache, ModelSpec, fit, predict
 from dockcast.plans import features as feature_jobs
-from dockcast.plans import models
+from dockcast.plans import models, promotion
+from dockcast.plans import scoring as scoring_jobs
+from dockcast.sources import tables
 
 CORE = "free_bikes_current DOUBLE, empty_slots_current DOUBLE, hour_of_day INT, is_weekend BOOLEAN"
 
@@ -139,8 +141,11 @@ store = models.model_store(spark, "/data/of/any/name/")
 if sys.argv[1] == "save":
     models.record_model(spark, store, "first", {})
     models.record_model(spark, store, "second", {"note": 1})
+elif sys.argv[1] == "promote":
+    models.promote(spark, store, "first")
+    models.record_model(spark, store, "third", {})
 else:
-    print("found", models.load_saved(spark, store).run_id, models.load_saved(spark, store, "first").run_id, models.load_saved(spark, store, "third"))
+    print("found", models.load_saved(spark, store).run_id, models.load_saved(spark, store, "first").run_id, models.load_saved(spark, store, "fourth"))
 """
 
 
@@ -153,6 +158,8 @@ def test_saved_models_are_found_by_the_next_application(tmp_path):
     run = lambda step: subprocess.run([sys.executable, "-c", APPLICATION, step], env=env, capture_output=True, text=True, timeout=300)
     assert run("save").returncode == 0
     assert "found second first None" in run("load").stdout
+    assert run("promote").returncode == 0
+    assert "found first first None" in run("load").stdout
 
 
 FEW, FEWER = BoostingParams(4, 0.3, 3, 1, 1.0), BoostingParams(1, 0.1, 1, 1, 1.0)
@@ -174,6 +181,36 @@ def test_holdout_metrics_are_those_of_the_saved_model(spark, sf0001):
     assert saved.feature_set_name == row.feature_set_name == SERVED_FEATURE_SET
 
 
+def test_the_promoted_candidate_answers_all_requests(spark, sf0001):
+    presets = {"few": FEW, "fewer": FEWER}
+    found = {r.preset: r for r in promotion.promote_model(spark, sf0001, presets=presets).collect()}
+    requests = scoring_jobs.validate_requests(spark, sf0001).where("kind = 'vector' and valid").count()
+    assert [(found[p].promoted, found[p].served_requests) for p in presets] == [(True, requests), (False, 0)] and requests
+    store, training = promotion.candidate_store(spark, sf0001), feature_jobs.training_rows(spark, sf0001)
+    test = training.where(F.col("hour_timestamp") >= F.lit(DEFAULTS.val_end))
+    for row in found.values():
+        model = models.load_saved(spark, store, row.run_id).load()
+        assert (row.test_rows, row.rmse, row.mae) == pytest.approx(errors(predict(model, test, SERVED_FEATURE_SET).toPandas()))
+
+    with pytest.raises(LookupError):
+        promotion.promote_model(spark, sf0001, "unknown")
+    assert models.load_saved(spark, store).run_id == found["few"].run_id
+    again = {r.preset: r.served_requests for r in promotion.promote_model(spark, sf0001, found["fewer"].run_id).collect()}
+    assert again == {"few": 0, "fewer": requests} and models.load_saved(spark, store).run_id == found["fewer"].run_id
+
+
+def test_vector_answers_are_those_of_the_saved_model(spark, sf0001):
+    run_id = models.holdout_evaluation(spark, sf0001, FEW).first().run_id
+    answers = scoring_jobs.score_vectors(spark, sf0001, run_id)
+    valid = scoring_jobs.validate_requests(spark, sf0001).where("kind = 'vector' and valid").select("request_id")
+    requests = tables.read_vector_requests(spark, sf0001)
+    expected = predict(models.load_saved(spark, models.model_store(spark, sf0001), run_id).load(), requests.join(valid, "request_id"), SERVED_FEATURE_SET)
+    ok = answers.where("status = 'ok'").select("request_id", "prediction", "model_run_id")
+    assert {tuple(r) for r in ok.collect()} == {(r.request_id, r.prediction, run_id) for r in expected.collect()}
+    others = answers.where("status <> 'ok'").collect()
+    assert len(others) + ok.count() == requests.count() and all((r.status, *r[2:]) == ("invalid_request", None, None, None, None) for r in others)
+
+
 def test_residuals_and_comparison_agree_on_the_served_features(spark, sf0001):
     rows = models.residuals(spark, sf0001, FEW).toPandas()
     assert np.allclose(rows.residual, rows.free_bikes_next_hour - rows.prediction) and np.allclose(rows.abs_residual, rows.residual.abs())
