@@ -84,7 +84,8 @@ def forecast_stations(stations: DataFrame, history: DataFrame, hour: datetime, m
     )
     present = located.where("free_bikes_current is not null")
     lags = scoring.pivot_lags(scoring.lag_states(scoring.lag_hours(present), history))
-    forecasts = predict(model, scoring.point_in_time_features(present, lags), SERVED_FEATURE_SET).select("request_id", "prediction")
+    complete = present.join(lags.where(F.size("missing_hours") == 0), "request_id")
+    forecasts = predict(model, scoring.served_features(complete), SERVED_FEATURE_SET).select("request_id", "prediction")
     status = F.when(F.col("free_bikes_current").isNull(), "no_current_state").when(F.size("missing_hours") > 0, "missing_history").otherwise("ok")
     return (
         located.join(lags.select("request_id", "missing_hours"), "request_id", "left")

@@ -4,11 +4,12 @@ A state request names a station, a time and the current counts. Its features
 are rebuilt from exact hours: the latest reading of each of the three hours
 before the request's hour. No earlier reading stands in for a missing hour.
 
-Plan shape: each request is expanded to its three lag hours and left-joined to
-the hourly state on ``(station_id, hour)``; one aggregation per request then
-pivots the lags and lists the missing hours. The history read for the lookup is
-limited to the days the requested lag hours fall on, and their span reaches the
-history scan as a pushed filter; the hourly state is computed only there.
+Plan shape: ``resolve_requests`` parses and looks up each request once; jobs keep its
+result, as the steps after it read it more than once. Each request is then expanded to its
+three lag hours and left-joined to the hourly state on ``(station_id, hour)``; one
+aggregation per request pivots the lags and lists the missing hours. The history read for
+the lookup is limited to the days the requested lag hours fall on, and their span reaches
+the history scan as a pushed filter; the hourly state is computed only there.
 """
 
 from __future__ import annotations
@@ -93,17 +94,17 @@ def lag_hours(found: DataFrame) -> DataFrame:
 def needed_history(offsets: DataFrame, history: DataFrame) -> DataFrame:
     """Readings of the days that the required hours fall on.
 
-    The span from the first to the last required hour reaches the scan as a pushed
-    filter; a semi-join on the distinct days drops the rest. Without any required hour
-    nothing is read.
+    The span from the first to the last required hour reaches the scan as a pushed filter; the
+    days between them that no request needs are dropped there. Only the days reach the driver,
+    which the span of the requests bounds. Without any required hour nothing is read.
     """
-    first, last = offsets.agg(F.unix_micros(F.min("hour")), F.unix_micros(F.max("hour"))).first()
+    hours = offsets.agg(F.unix_micros(F.min("hour")), F.unix_micros(F.max("hour")), F.collect_set(F.to_date("hour")))
+    first, last, days = hours.first()
     if first is None:
         return history.limit(0)
     ts = F.col("timestamp")
     within = history.filter((ts >= F.lit(utc_instant(first))) & (ts < F.lit(utc_instant(last) + timedelta(hours=1))))
-    days = offsets.select(F.to_date("hour").alias("day")).distinct()
-    return within.join(days, F.to_date("timestamp") == F.col("day"), "left_semi")
+    return within.filter(F.to_date("timestamp").isin(days))
 
 
 def lag_states(offsets: DataFrame, history: DataFrame) -> DataFrame:
@@ -121,28 +122,23 @@ def pivot_lags(states: DataFrame) -> DataFrame:
     return states.groupBy("request_id").agg(*aggs, missing.alias("missing_hours"))
 
 
-def point_in_time_features(found: DataFrame, lags: DataFrame) -> DataFrame:
-    """The eleven served features of requests with all three lag hours present."""
-    h = F.col("resolved_hour")
-    current = F.col("free_bikes_current")
-    return (
-        found.join(lags.filter(F.size("missing_hours") == 0), "request_id")
-        .select(
-            "request_id",
-            "station_id",
-            h.alias("hour_timestamp"),
-            "free_bikes_current",
-            "empty_slots_current",
-            calendar.hour_of_day(h).alias("hour_of_day"),
-            calendar.is_weekend(h).alias("is_weekend"),
-            "latitude",
-            "longitude",
-            "free_bikes_t_minus_1",
-            "free_bikes_t_minus_2",
-            "free_bikes_t_minus_3",
-            (current - F.col("free_bikes_t_minus_1")).alias("delta_1h"),
-            (current - F.col("free_bikes_t_minus_3")).alias("delta_3h"),
-        )
+def served_features(requests: DataFrame, *others: Column | str) -> DataFrame:
+    """The eleven served features of requests with their station and lag values; ``others`` stay."""
+    h, current = F.col("resolved_hour"), F.col("free_bikes_current")
+    return requests.select(
+        "request_id",
+        "station_id",
+        h.alias("hour_timestamp"),
+        "free_bikes_current",
+        "empty_slots_current",
+        calendar.hour_of_day(h).alias("hour_of_day"),
+        calendar.is_weekend(h).alias("is_weekend"),
+        "latitude",
+        "longitude",
+        *(f"free_bikes_t_minus_{k}" for k in LAGS),
+        (current - F.col("free_bikes_t_minus_1")).alias("delta_1h"),
+        (current - F.col("free_bikes_t_minus_3")).alias("delta_3h"),
+        *others,
     )
 
 
@@ -187,21 +183,46 @@ STATE_ANSWER_COLUMNS = [
 ]
 
 
-def looked_up_requests(state_requests: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All requests with their validity, and the valid ones with their station."""
-    normalized = normalize_hour(state_requests).withColumn("_valid", state_valid())
-    valid = normalized.filter("_valid").select(
-        "request_id", "station_id", "resolved_hour", "free_bikes_current", "empty_slots_current"
+def resolve_requests(state_requests: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every request with its hour, whether it is ``valid``, and its station if that is ``found``."""
+    checked = normalize_hour(state_requests).withColumn("valid", state_valid())
+    columns = ["request_id", "station_id", "resolved_hour", "free_bikes_current", "empty_slots_current", "valid"]
+    return station_lookup(checked.select(*columns), stations).withColumn("found", F.col("valid") & F.col("found"))
+
+
+def classified_requests(resolved: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds to each resolved request its lag values, its missing hours and its ``status``."""
+    lags = pivot_lags(lag_states(lag_hours(resolved.filter("found")), history))
+    status = (
+        F.when(~F.col("valid"), "invalid_request")
+        .when(~F.col("found"), "station_not_found")
+        .when(F.size("missing_hours") > 0, "missing_history")
+        .otherwise("ok")
     )
-    return normalized, station_lookup(valid, stations)
+    return resolved.join(lags, "request_id", "left").withColumn("status", status)
 
 
-def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame):
-    """Classify state requests and rebuild features; returns (all, found, lag pivot, features)."""
-    normalized, looked_up = looked_up_requests(state_requests, stations)
-    found = looked_up.filter("found")
-    lags = pivot_lags(lag_states(lag_hours(found), history))
-    return normalized, looked_up, lags, point_in_time_features(found, lags)
+def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All requests with their status, and the rebuilt features of those that are ``ok``."""
+    classified = classified_requests(resolve_requests(state_requests, stations), history)
+    return classified, served_features(classified.filter("status = 'ok'"))
+
+
+def score_resolved(resolved: DataFrame, history: DataFrame, model: PipelineModel, run_id: str, run_name: str) -> DataFrame:
+    """One answer per resolved request: a prediction, or the first error that applies.
+
+    The model sees every row, with zeros in place of features that a request lacks, so that the
+    history is looked up in one pass; only ``ok`` requests keep their prediction.
+    """
+    ok, hour = F.col("status") == "ok", F.when(F.col("valid"), F.col("resolved_hour"))
+    rows = served_features(classified_requests(resolved, history), "status", "missing_hours", hour.alias("resolved_hour_timestamp"))
+    filled = {c: F.when(ok, F.col(c)).otherwise(F.lit(0).cast(rows.schema[c].dataType)) for c in VECTOR_FEATURES if c != "is_weekend"}
+    filled["is_weekend"] = F.coalesce(ok & F.col("is_weekend"), F.lit(False))
+    tags = {"model_run_id": run_id, "model_run_name": run_name, "feature_set_name": SERVED_FEATURE_SET}
+    answers = predict(model, rows.withColumns(filled), SERVED_FEATURE_SET)
+    answers = answers.withColumns({"prediction": F.when(ok, F.col("prediction"))} | {c: F.when(ok, F.lit(v)) for c, v in tags.items()})
+    missing = F.when(F.col("status") == "missing_history", F.col("missing_hours"))
+    return answers.withColumn("missing_hours", missing).select(*STATE_ANSWER_COLUMNS)
 
 
 def score_station_state(
@@ -212,49 +233,5 @@ def score_station_state(
     run_id: str,
     run_name: str,
 ) -> DataFrame:
-    """One answer per request: a prediction, or the first error that applies."""
-    normalized, looked_up, lags, feats = resolve_state_requests(state_requests, stations, history)
-    null_pred = {
-        "prediction": F.lit(None).cast("double"),
-        "model_run_id": F.lit(None).cast("string"),
-        "model_run_name": F.lit(None).cast("string"),
-        "feature_set_name": F.lit(None).cast("string"),
-    }
-    invalid = normalized.filter(~F.col("_valid")).select(
-        "request_id",
-        F.lit("invalid_request").alias("status"),
-        "station_id",
-        F.lit(None).cast("timestamp").alias("resolved_hour_timestamp"),
-        F.lit(None).cast("array<timestamp>").alias("missing_hours"),
-    ).withColumns(null_pred)
-    unknown = looked_up.filter(~F.col("found")).select(
-        "request_id",
-        F.lit("station_not_found").alias("status"),
-        "station_id",
-        F.col("resolved_hour").alias("resolved_hour_timestamp"),
-        F.lit(None).cast("array<timestamp>").alias("missing_hours"),
-    ).withColumns(null_pred)
-    missing = (
-        looked_up.filter("found")
-        .join(lags.filter(F.size("missing_hours") > 0), "request_id")
-        .select(
-            "request_id",
-            F.lit("missing_history").alias("status"),
-            "station_id",
-            F.col("resolved_hour").alias("resolved_hour_timestamp"),
-            "missing_hours",
-        )
-        .withColumns(null_pred)
-    )
-    ok = tag_predictions(predict(model, feats, SERVED_FEATURE_SET), run_id, run_name).select(
-        "request_id",
-        F.lit("ok").alias("status"),
-        "station_id",
-        F.col("hour_timestamp").alias("resolved_hour_timestamp"),
-        F.lit(None).cast("array<timestamp>").alias("missing_hours"),
-        "prediction",
-        "model_run_id",
-        "model_run_name",
-        "feature_set_name",
-    )
-    return invalid.unionByName(unknown).unionByName(missing).unionByName(ok).select(*STATE_ANSWER_COLUMNS)
+    """Answers requests as they came; ``score_resolved`` takes those resolved before."""
+    return score_resolved(resolve_requests(state_requests, stations), history, model, run_id, run_name)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from dockcast.operators import scoring
 from dockcast.plans.models import served_model
-from dockcast.session import ensure_utc
+from dockcast.session import ensure_utc, new_run_dir
 from dockcast.sources import tables
 
 
-def _state_inputs(spark: SparkSession, data_dir: str):
+def resolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All state requests, parsed and looked up once, as a table in the shared folder."""
     ensure_utc(spark)
-    return (
-        tables.read_state_requests(spark, data_dir),
-        tables.read_stations(spark, data_dir),
-        tables.read_history(spark, data_dir),
-    )
+    resolved = scoring.resolve_requests(tables.read_state_requests(spark, data_dir), tables.read_stations(spark, data_dir))
+    path = f"{new_run_dir(spark, 'resolved-requests')}/requests"
+    resolved.write.parquet(path)
+    return spark.read.schema(resolved.schema).parquet(path)
 
 
 def normalize_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,30 +35,27 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, stations, _ = _state_inputs(spark, data_dir)
-    _, looked_up = scoring.looked_up_requests(requests, stations)
-    return looked_up.select("request_id", "station_id", "found", "latitude", "longitude")
+    ensure_utc(spark)
+    resolved = scoring.resolve_requests(tables.read_state_requests(spark, data_dir), tables.read_stations(spark, data_dir))
+    return resolved.filter("valid").select("request_id", "station_id", "found", "latitude", "longitude")
 
 
 def history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, stations, history = _state_inputs(spark, data_dir)
-    _, looked_up = scoring.looked_up_requests(requests, stations)
-    states = scoring.lag_states(scoring.lag_hours(looked_up.filter("found")), history)
+    lags = scoring.lag_hours(resolved_requests(spark, data_dir).filter("found"))
+    states = scoring.lag_states(lags, tables.read_history(spark, data_dir))
     return states.filter(F.col("free_bikes").isNotNull()).select(
         "request_id", F.col("lag").cast("int").alias("lag"), "hour", "free_bikes"
     )
 
 
 def missing_lag_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, stations, history = _state_inputs(spark, data_dir)
-    _, _, lags, _ = scoring.resolve_state_requests(requests, stations, history)
-    return lags.filter(F.size("missing_hours") > 0).select("request_id", "missing_hours")
+    classified = scoring.classified_requests(resolved_requests(spark, data_dir), tables.read_history(spark, data_dir))
+    return classified.filter("status = 'missing_history'").select("request_id", "missing_hours")
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, stations, history = _state_inputs(spark, data_dir)
-    _, _, _, feats = scoring.resolve_state_requests(requests, stations, history)
-    return feats
+    classified = scoring.classified_requests(resolved_requests(spark, data_dir), tables.read_history(spark, data_dir))
+    return scoring.served_features(classified.filter("status = 'ok'"))
 
 
 def score_vectors(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> DataFrame:
@@ -72,6 +69,5 @@ def score_vectors(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
 def score_station_state(spark: SparkSession, data_dir: str, run_id: str | None = None, train_missing: bool = True) -> DataFrame:
     """Answer every station-state request against the stored history with a saved model."""
-    requests, stations, history = _state_inputs(spark, data_dir)
     saved = served_model(spark, data_dir, run_id, train_missing)
-    return scoring.score_station_state(requests, stations, history, saved.load(), saved.run_id, saved.run_name)
+    return scoring.score_resolved(resolved_requests(spark, data_dir), tables.read_history(spark, data_dir), saved.load(), saved.run_id, saved.run_name)

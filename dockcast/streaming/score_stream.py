@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast import schemas
-from dockcast.operators.scoring import STATE_ANSWER_COLUMNS, score_station_state
+from dockcast.operators.scoring import STATE_ANSWER_COLUMNS, resolve_requests, score_resolved
 from dockcast.sources import tables
 
 
@@ -45,8 +45,12 @@ def start_score_stream(
     """Answer each micro-batch against freshly read tables; ``stations``/``history`` are readers."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = score_station_state(batch, stations(), history(), model, run_id, run_name)
-        out.write.mode("overwrite").parquet(os.path.join(answers_dir, f"batch={batch_id}"))
+        resolved = resolve_requests(batch, stations()).persist()  # the lookup reads it more than once
+        try:
+            answers = score_resolved(resolved, history(), model, run_id, run_name)
+            answers.write.mode("overwrite").parquet(os.path.join(answers_dir, f"batch={batch_id}"))
+        finally:
+            resolved.unpersist()
 
     writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -73,10 +73,10 @@ def test_point_in_time_gap_fixture(spark):
     reqs = _requests(
         spark, [(h, BASE, "s1", (BASE + timedelta(hours=h, minutes=30)).isoformat(), 20.0, 5.0) for h in (5, 6, 7, 8, 9)]
     )
-    _, _, lags, feats = scoring.resolve_state_requests(reqs, stations, _gap_history(spark))
+    classified, feats = scoring.resolve_state_requests(reqs, stations, _gap_history(spark))
     got = {r.request_id: (r.free_bikes_t_minus_1, r.free_bikes_t_minus_2, r.free_bikes_t_minus_3) for r in feats.collect()}
     assert got == {5: (14.0, 13.0, 12.0), 9: (18.0, 17.0, 16.0)}
-    missing = {r.request_id: r.missing_hours for r in lags.filter(F.size("missing_hours") > 0).collect()}
+    missing = {r.request_id: r.missing_hours for r in classified.filter("status = 'missing_history'").collect()}
     assert missing == {k: [BASE + timedelta(hours=5)] for k in (6, 7, 8)}
 
 
@@ -156,6 +156,12 @@ def test_history_is_read_on_the_needed_days_only(spark):
     assert scoring.needed_history(needed.limit(0), history).isEmpty()
 
 
+def test_requests_are_read_once_and_answered_in_one_pass(spark, sf0001, capsys):
+    jobs.point_in_time_features(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "state_requests.parquet" not in plan and "regexp" not in plan.lower() and plan.count("availability_history.parquet") == 1
+
+
 LOOKUP_IN_ANOTHER_ZONE = """
 import sys
 from dockcast.plans import scoring
