@@ -20,19 +20,32 @@ from dockcast import schemas
 RECORDS = "records"
 
 
-def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Read a folder of landed JSON documents (one document per file) as snapshot rows.
+FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The empty files of a folder, which DataFrame readers pass over although they are deliveries.
+
+    They are found by listing the folder through Hadoop, so in any store and without reading a file.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, False)
+    found = []
+    while listed.hasNext():
+        status = listed.next()
+        if not status.getLen():
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    rows = spark.createDataFrame(found, "path STRING, modified BIGINT")
+    return rows.select("path", F.timestamp_millis("modified").alias("modificationTime"), F.lit(0).cast("long").alias("length"), F.lit("").cast("binary").alias("content"))
+
+
+def files_as_snapshots(files: DataFrame) -> DataFrame:
+    """Snapshot rows of files with ``FILE_COLUMNS``, one whole document each.
 
     A name of the form ``<microseconds since 1970>_<delivery id>.json`` tells when a file was
     fetched and its delivery id. Files named otherwise get their modification time and a hash
     of their path. The network id is the document's own ``network.id``.
-
-    DataFrame readers pass over empty files, which are deliveries too; ``binaryFiles`` finds
-    those, at the cost of a second read. Nothing is shuffled.
     """
-    files = spark.read.format("binaryFile").load(landing_dir).select("path", "modificationTime", "content")
-    empty = spark.sparkContext.binaryFiles(landing_dir).filter(lambda file: not file[1]).map(lambda file: (file[0], None, file[1]))
-    files = files.union(spark.createDataFrame(empty, files.schema, verifySchema=False))
     named = lambda group: F.nullif(F.regexp_extract("path", r"/(\d{1,18})_(\d{1,18})\.json$", group), F.lit("")).cast("long")
     payload = F.col("content").cast("string")
     return files.select(
@@ -44,6 +57,12 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The documents of a folder of JSON files, as snapshot rows."""
+    files = spark.read.format("binaryFile").load(landing_dir).select("path", "modificationTime", "length", "content")
+    return files_as_snapshots(files.union(empty_files(spark, landing_dir)))
+
+
 # The station array as JSON texts: numbers keep their written kind (0.0 stays a float).
 RECORD_TEXTS_SCHEMA = "network STRUCT<stations: ARRAY<STRING>>"
 

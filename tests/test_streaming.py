@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockcast import schemas
 from dockcast.operators import features, scoring
 from dockcast.operators.modeling import ModelSpec, fit
+from dockcast.plans import ingest as ingest_jobs
 from dockcast.plans.ingest import ingest_batch
 from dockcast.sources import tables
 from dockcast.streaming import compaction, ingest_stream, score_stream
@@ -171,3 +172,36 @@ def test_unreadable_state_is_no_missing_state(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("no table")
     with pytest.raises(Exception, match="(?i)parquet"):
         tables.read_if_written(spark, "a INT", str(tmp_path / "broken.parquet")).count()
+
+
+def test_streamed_files_give_the_tables_and_reports_of_one_run(spark, tmp_path):
+    def record(station: str, minute: int, bikes: int = 3) -> str:
+        return f'{{"id": "{station}", "name": "{station}", "latitude": 1.5, "longitude": 2,\n "timestamp": "2026-03-01T08:{minute:02d}:00Z", "free_bikes": {bikes}, "empty_slots": 1}}'
+
+    def document(*records: str) -> str:
+        return f'{{"network": {{"id": "n",\n "stations": [{", ".join(records)}]}}}}'
+
+    landing, state_dir = tmp_path / "landing", str(tmp_path / "state")
+    landing.mkdir()
+    stations, history = str(tmp_path / "stations.parquet"), str(tmp_path / "history.parquet")
+    spark.createDataFrame([("a", "old", 1.0, 1.0)], schemas.STATIONS).write.parquet(stations)
+    spark.createDataFrame([("a", datetime(2026, 3, 1, 8, 4), 9, 9)], schemas.HISTORY).write.parquet(history)
+    state = ingest_stream.IngestState(spark, state_dir, stations, history)
+    parts = [
+        {"10_1.json": document(record("a", 4), record("a", 5)), "10_2.json": "", "20_3.json": "<html>", "30_4.json": document(record("b", 5), record("b", 6, -1))},
+        {"40_5.json": document(record("a", 5, 7), record("c", 1)), "50_6.json": ""},
+        {},
+    ]
+    for part in parts:
+        for name, text in part.items():
+            (landing / name).write_text(text)
+            os.utime(landing / name, (1e9 + int(name[:2]), 1e9 + int(name[:2])))
+        ingest_stream.ingest_files_until_caught_up(spark, str(landing), state, str(tmp_path / "checkpoint"), files_per_batch=2)
+    report, whole = ingest_jobs.ingest_landed_files(spark, str(landing), spark.read.parquet(stations), spark.read.parquet(history))
+    same = lambda a, b: sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    assert same(state.reports(), report) and report.count() == 6
+    assert same(state.stations_before(), ingest_jobs.read_written_stations(spark, whole))
+    added = spark.read.schema(schemas.HISTORY).parquet(whole.history_increment_path)
+    assert same(state.history_before(), spark.read.parquet(history).union(added.drop("date"))) and added.count() == 3
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(state.path("quarantine"))
+    assert same(rejected, spark.read.parquet(whole.quarantine_path))
