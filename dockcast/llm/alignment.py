@@ -16,11 +16,12 @@ million pairs for two usual vocabularies, whatever the size of the corpus.
 from __future__ import annotations
 
 import hashlib
-import os
+import re
+from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.stretches import KnownStretches
+from dockcast.llm.stretches import LETTERS, MARKS, ByteLevelEncoder, KnownStretches, byte_characters, stretch_pattern
 from dockcast.llm.tables import runs_of_text, stored
 
 TEXTS_AT_ONCE = 1_000_000  # bytes
@@ -46,20 +47,18 @@ def shared_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
             b = bisect_left(b_ends, a_ends[a], b_low, b_high)
             if b < b_high and b_ends[b] == a_ends[a]:
                 cuts.append((a, b))
-                parts += [(a_low, a, b_low, b), (a + 1, a_high, b + 1, b_high)]
+                if a_low < a and b_low < b:
+                    parts.append((a_low, a, b_low, b))
+                if a + 1 < a_high and b + 1 < b_high:
+                    parts.append((a + 1, a_high, b + 1, b_high))
                 break
-    return sorted(cuts)
+    cuts.sort()
+    return cuts
 
 
 def byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of each token, which byte-level vocabularies write as one character a byte.
-
-    Printable Latin-1 characters stand for their own byte; the other bytes, in order, are written
-    as the characters from 256 on.
-    """
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = count(256)
-    byte_of = {chr(b if b in own else next(others)): b for b in range(256)}
+    """The bytes of each token of a byte-level vocabulary."""
+    byte_of = {written: b for b, written in byte_characters().items()}
     tokens = [b""] * tokenizer.get_vocab_size()
     for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
         tokens[i] = bytes(byte_of[c] for c in token)
@@ -92,45 +91,58 @@ class Aligner:
     """Encodes and aligns the stretches of a text."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_str(tokenizer_json), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a.encode_special_tokens = True
-        self.a_tokens, self.b_tokens = byte_level_tokens(self.a), piece_tokens(self.b)
-        self.space = self.b.piece_to_id(SPACE)
+        self.a, self.b = ByteLevelEncoder(tokenizer_json), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.a.tokenizer.encode_special_tokens = True
+        self.a_tokens, self.b_tokens = byte_level_tokens(self.a.tokenizer), piece_tokens(self.b)
+        self.a_sizes, self.b_sizes = ([*map(len, tokens)] for tokens in (self.a_tokens, self.b_tokens))
+        self.space, self.line_start = self.b.piece_to_id(SPACE), len(self.b.encode("\n"))
+        written = [self.b.id_to_piece(i) for i in range(self.b.vocab_size()) if not self.b.is_byte(i)]
+        behind_letters = {m[1] for piece in written for m in re.finditer(f"[{LETTERS}](?=(.))", piece, re.DOTALL)}
+        marks = "" if any("\n" in piece for piece in written) else "".join(c for c in MARKS if c not in behind_letters)
+        self.pattern = stretch_pattern(marks)
 
     def encoded(self, stretch: str) -> tuple[list[int], list[int]]:
-        """Ids of a stretch that starts with a space, which the piece model puts there itself."""
-        b = self.b.encode(stretch[1:], num_threads=1) if len(stretch) > 1 else [self.space]
-        return self.a.encode(stretch, add_special_tokens=False).ids, b
+        """Both lists of ids. The piece model puts a space before what it encodes.
+
+        A stretch without a space in front goes behind a line break, which no piece spans.
+        """
+        if stretch[0] == " ":
+            b = self.b.encode(stretch[1:], num_threads=1) if len(stretch) > 1 else [self.space]
+        else:
+            b = self.b.encode("\n" + stretch, num_threads=1)[self.line_start :]
+        return self.a(stretch), b
 
-    def groups(self, stretch: str) -> list[tuple[list[int], list[int]]] | None:
-        """The ids of both tokenizers in each group; None if either doesn't give the text back."""
+    def align(self, stretch: str) -> tuple[list[int], list[int], list[tuple[int, int]]] | None:
+        """Both lists of ids and the places of the last tokens of each group in them.
+
+        None if either tokenizer doesn't give the text back.
+        """
         a, b = self.encoded(stretch)
-        raw, found, begin = stretch.encode(), [], (0, 0)
-        ends = []
-        for ids, tokens in ((a, self.a_tokens), (b, self.b_tokens)):
-            if b"".join([tokens[i] for i in ids]) != raw:
-                return None
-            ends.append(np.cumsum([len(tokens[i]) for i in ids]).tolist())
-        for at in shared_cuts(*ends):
-            found.append((a[begin[0] : at[0] + 1], b[begin[1] : at[1] + 1]))
-            begin = at[0] + 1, at[1] + 1
-        return found
+        raw = stretch.encode()
+        if b"".join([self.a_tokens[i] for i in a]) != raw or b"".join([self.b_tokens[i] for i in b]) != raw:
+            return None
+        if len(a) == 1 or len(b) == 1:
+            return a, b, [(len(a) - 1, len(b) - 1)]
+        return a, b, shared_cuts([*accumulate([self.a_sizes[i] for i in a])], [*accumulate([self.b_sizes[i] for i in b])])
 
 
 def _digest(aligner: Aligner, possible: np.ndarray):
     """What a document's row needs of a stretch: three counts, the groups as text, the links."""
+    place = dict(zip(possible.tolist(), range(len(possible))))
 
     def of_stretch(stretch: str) -> tuple[int, int, int, str, bytes] | None:
-        groups = aligner.groups(stretch)
-        if groups is None:
+        aligned = aligner.align(stretch)
+        if aligned is None:
             return None
-        text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
-        links = np.searchsorted(possible, np.array([a[-1] << 32 | b[-1] for a, b in groups], np.int64)).astype(np.int32)
-        return sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), text, links.tobytes()
+        a, b, cuts = aligned
+        a_names, b_names, groups, a_from, b_from = [*map(str, a)], [*map(str, b)], [], 0, 0
+        for a_at, b_at in cuts:
+            groups.append(f"{','.join(a_names[a_from : a_at + 1])}|{','.join(b_names[b_from : b_at + 1])}")
+            a_from, b_from = a_at + 1, b_at + 1
+        links = array("i", [place[a[i] << 32 | b[j]] for i, j in cuts]).tobytes()
+        return len(a), len(b), len(cuts), ";".join(groups), links
 
     return of_stretch
 
@@ -141,7 +153,8 @@ def _aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes, possible:
     nothing = (0, 0, 0, "", b"")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownStretches(_digest(Aligner(tokenizer_json, piece_model), possible))
+        aligner = Aligner(tokenizer_json, piece_model)
+        known = KnownStretches(_digest(aligner, possible), aligner.pattern)
 
         def of_text(text: str | None) -> tuple[int, int, int, str, bytes]:
             found = known.of(f" {text}") if text else [None]

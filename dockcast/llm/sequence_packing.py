@@ -14,8 +14,8 @@ rank among those of its length.
 from __future__ import annotations
 
 import math
-import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.llm.stretches import KnownStretches
+from dockcast.llm.stretches import ByteLevelEncoder, KnownStretches, stretch_pattern
 from dockcast.llm.tables import runs_of_text, stored
 
 TEXTS_AT_ONCE = 1_000_000  # bytes
@@ -101,15 +101,6 @@ def plan_sequences(counts: dict[int, int], room: Room, weights: tuple[float, flo
     return Plan(*np.array(entries, np.int64).reshape(-1, 5).T)
 
 
-def _encoder(tokenizer_json: str):
-    """Ids of a stretch of text, as the bytes of little-endian unsigned 32-bit integers."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, task, task_rank`` of every document.
 
@@ -119,8 +110,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, task = KnownStretches(_encoder(tokenizer_json)), Counter(), TaskContext.get().partitionId()
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, seen, task = ByteLevelEncoder(tokenizer_json), Counter(), TaskContext.get().partitionId()
+        known = KnownStretches(lambda stretch: array("I", encoder(stretch)).tobytes(), stretch_pattern())
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             for first, last in runs_of_text(batch.column("text"), TEXTS_AT_ONCE):
                 rows = []

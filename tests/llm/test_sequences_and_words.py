@@ -47,7 +47,7 @@ def vocabulary(name: str) -> bytes:
 
 def odd_texts(count: int) -> list[str]:
     rng = np.random.default_rng(4)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0　'stX1.,é-", "  ", "<|endoftext|>", " the", "ing", "\r\n", ";\r", "汉", "𝄞", "\x00"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0　'stX1.,é-", "  ", "<|endoftext|>", " the", "ing", "\r\n", "é\n", "a>", "ł", "'t", "\n", ";\r", "汉", "𝄞", "\x00"]
     return ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(count)]
 
 
@@ -113,12 +113,15 @@ def test_stretches_are_encoded_as_within_their_text():
 
     tokenizer_json, model = vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model")
     tokenizer, aligner = Tokenizer.from_str(tokenizer_json), alignment.Aligner(tokenizer_json, model)
-    for text in odd_texts(4000):
-        parts = stretches.STRETCH.findall(text)
+    encoder, pattern = stretches.ByteLevelEncoder(tokenizer_json), stretches.stretch_pattern()
+    for text in odd_texts(20_000):
+        parts = pattern.findall(text)
         assert "".join(parts) == text
-        assert [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
-        pieces = [i for p in stretches.STRETCH.findall(f" {text}") for i in aligner.encoded(p)[1]]
-        assert not text or pieces == aligner.b.encode(text)
+        assert [i for p in parts for i in encoder(p)] == tokenizer.encode(text, add_special_tokens=False).ids
+        if text and alignment.SPACE not in text:
+            both = [aligner.encoded(p) for p in aligner.pattern.findall(f" {text}")]
+            assert [i for a, _ in both for i in a] == aligner.a.tokenizer.encode(f" {text}", add_special_tokens=False).ids
+            assert [i for _, b in both for i in b] == aligner.b.encode(text), text
 
 
 def test_shared_cuts_are_all_common_ends():
@@ -133,7 +136,7 @@ def test_alignment_of_odd_texts(docs, empty):
     aligner = alignment.Aligner(tokenizer_json, model)
     rows, linked = [], Counter()
     for doc_id, text in TEXTS:
-        a, b = (aligner.a.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
+        a, b = (aligner.a.tokenizer.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
         a_raw, b_raw = [aligner.a_tokens[i] for i in a], [aligner.b_tokens[i] for i in b]
         if b"".join(a_raw) != b"".join(b_raw):
             a, b, a_raw, b_raw = [], [], [], []
