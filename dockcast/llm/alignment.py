@@ -33,6 +33,7 @@ from dockcast.llm.stretches import LETTERS, MARKS, ByteLevelEncoder, KnownStretc
 from dockcast.llm.tables import runs_of_text, stored
 
 TEXTS_AT_ONCE = 1_000_000  # bytes
+ROWS_AT_ONCE = 500
 SPACE = "▁"
 
 
@@ -128,9 +129,8 @@ class Aligner:
         return a, b, shared_cuts([*accumulate([self.a_sizes[i] for i in a])], [*accumulate([self.b_sizes[i] for i in b])])
 
 
-def _digest(aligner: Aligner, possible: np.ndarray):
+def _digest(aligner: Aligner):
     """What a document's row needs of a stretch: three counts, the groups as text, the links."""
-    place = dict(zip(possible.tolist(), range(len(possible))))
 
     def of_stretch(stretch: str) -> tuple[int, int, int, str, bytes] | None:
         aligned = aligner.align(stretch)
@@ -141,7 +141,7 @@ def _digest(aligner: Aligner, possible: np.ndarray):
         for a_at, b_at in cuts:
             groups.append(f"{','.join(a_names[a_from : a_at + 1])}|{','.join(b_names[b_from : b_at + 1])}")
             a_from, b_from = a_at + 1, b_at + 1
-        links = array("i", [place[a[i] << 32 | b[j]] for i, j in cuts]).tobytes()
+        links = array("q", [a[i] << 32 | b[j] for i, j in cuts]).tobytes()
         return len(a), len(b), len(cuts), ";".join(groups), links
 
     return of_stretch
@@ -154,7 +154,7 @@ def _aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes, possible:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(tokenizer_json, piece_model)
-        known = KnownStretches(_digest(aligner, possible), aligner.pattern)
+        known = KnownStretches(_digest(aligner), aligner.pattern)
 
         def of_text(text: str | None) -> tuple[int, int, int, str, bytes]:
             found = known.of(f" {text}") if text else [None]
@@ -167,20 +167,28 @@ def _aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes, possible:
             for first, last in runs_of_text(batch.column("text"), TEXTS_AT_ONCE):
                 part = batch.slice(first, last - first)
                 *counts, digests, links = zip(*map(of_text, part.column("text").to_pylist()))
-                ends = np.cumsum([0, *(len(x) // 4 for x in links)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int32)))
+                ends = np.cumsum([0, *(len(x) // 8 for x in links)])
+                places = np.searchsorted(possible, np.frombuffer(b"".join(links), np.int64)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts), pa.array(digests, pa.string()), lists], names)
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, schema)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time: the numbers made from a row's links take many times their room."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def link_counts(links: DataFrame, possible: int) -> np.ndarray:
     """How often each of the ``possible`` pairs is linked in the corpus."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(possible, np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             counts += np.bincount(pc.list_flatten(batch.column("links")).to_numpy(), minlength=possible)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
@@ -215,7 +223,7 @@ def token_alignment(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
     kept = ["doc_id", "n_a", "n_b", "n_groups"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             links, lengths = pc.list_flatten(batch.column("links")).to_numpy(), pc.list_value_length(batch.column("links")).to_numpy()
             ends = np.cumsum(lengths)
             sums = [np.concatenate([[0], np.cumsum(values[links], dtype=np.int64)]) for values in (best, counts)]
