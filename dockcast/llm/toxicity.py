@@ -18,10 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.llm.tables import runs_of_text
+
 HASH_BITS = 22
 PREFIXES = (4, 5, 6)
 FACTORS = 4
 SAMPLE_ROWS = 20_000
+TEXTS_AT_ONCE = 1_000_000  # bytes; the terms of so much text take some 50 MB while they are found
 STEPS = 300
 TRIMMED = " .,;:!?\"'()[]{}<>«»„“”‚‘’*#$%&|-_\t\r\n"
 
@@ -142,24 +145,33 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, term = document_terms(batch.column("text"))
-            ends = np.searchsorted(row, np.arange(len(batch) + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(term, pa.int32()))], ["toxic", "terms"])
+            for first, last in runs_of_text(batch.column("text"), TEXTS_AT_ONCE):
+                part = batch.slice(first, last - first)
+                row, term = document_terms(part.column("text"))
+                ends = np.searchsorted(row, np.arange(len(part) + 1))
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(term, pa.int32()))], ["toxic", "terms"])
 
     found = sampled.select("toxic", "text").mapInArrow(of_batches, "toxic int, terms array<int>").toArrow()
     terms = pa.chunked_array(found.column("terms").chunks, pa.list_(pa.int32())).combine_chunks()
     return fit(terms, found.column("toxic").to_numpy())
 
 
+def text_scores(texts: pa.Array, model: FactorizationMachine) -> np.ndarray:
+    """The score of each text, worked out for a run of texts at a time."""
+    found = [np.zeros(0)]
+    for first, last in runs_of_text(texts, TEXTS_AT_ONCE):
+        found.append(model.scores(*document_terms(texts.slice(first, last - first), model.terms), last - first))
+    return np.concatenate(found)
+
+
 def _with_scores(docs: DataFrame, model: FactorizationMachine, column: str) -> DataFrame:
     """``docs`` and a score of each whole text; null and empty texts get that of no terms."""
 
     @F.pandas_udf("double")
     def score(texts):
-        row, term = document_terms(pa.array(texts, pa.string(), from_pandas=True), model.terms)
         import pandas as pd
 
-        return pd.Series(model.scores(row, term, len(texts)))
+        return pd.Series(text_scores(pa.array(texts, pa.string(), from_pandas=True), model))
 
     return docs.withColumn(column, score("text"))
 
