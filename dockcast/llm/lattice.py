@@ -7,12 +7,15 @@ weight. Draws depend on the row's key, the word's place and the step alone: a ro
 same segmentation in every run, whatever the partitions.
 
 Spaces become word-start marks and no piece spans two words, so words are sampled alone and
-the forward pass runs once for each distinct word of a batch. Characters outside the
-vocabulary become byte pieces; decoding gives back every text exactly.
+the forward pass runs once for each distinct word of a batch. Very long words, as in texts
+without spaces, are sampled one by one in parts: the forward pass keeps only the last sums of
+each part, and the backward pass works out a part's lattice again when the path gets there.
+Characters outside the vocabulary become byte pieces; decoding gives back every text exactly.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +26,15 @@ from pyspark.sql import functions as F
 
 WORD_START = "▁"
 TEXTS_AT_ONCE = 3_000_000  # bytes
-LATTICE_AT_ONCE = 20_000  # characters of distinct words
+LATTICE_AT_ONCE = 20_000  # characters of distinct words, or of one long word
+LONG_WORD = 300  # characters
 UNKNOWN_WEIGHT = 1e-6
 SMALL = 1e-200
 
 
-def _random(seeds: np.ndarray, step: int) -> np.ndarray:
+def _random(seeds: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Uniform numbers in [0, 1) that depend on seed and step alone."""
-    x = seeds + np.uint64(((step + 1) * 0x9E3779B97F4A7C15) % (1 << 64))
+    x = seeds + (steps.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
@@ -143,14 +147,59 @@ class PieceLattice:
         keys[np.flatnonzero(np.diff(end, append=-1))] = np.arange(len(codes)) + 1.0
         return keys, (length + 1).astype(np.int16), pieces[end, length]
 
+    def _part_sums(self, codes: np.ndarray, begin: int, end: int, before: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[float], list[float]]:
+        """One part of a long word's lattice; ``before`` has the path sums of the characters up to it.
+
+        Returns each edge's end, length and piece, the summed shares of its end's edges up to it,
+        and the path sums of the last characters. Sums count only relative to each other.
+        """
+        first = max(0, begin - self.longest + 1)
+        weights, pieces = (found[begin - first :] for found in self._pieces_by_end(codes[first:end].astype(np.int64)))
+        at, length = np.nonzero(weights)
+        sums, upto, total = list(before), [], 0.0
+        last = np.diff(at, append=-1) != 0
+        for start, weight, done in zip((at + self.longest - 1 - length).tolist(), weights[at, length].tolist(), last.tolist()):
+            total += sums[start] * weight
+            upto.append(total)
+            if done:
+                sums.append(total)
+                if not SMALL < total < 1 / SMALL:
+                    sums[-self.longest :] = [value / total for value in sums[-self.longest :]]
+                total = 0.0
+        return at, length + 1, pieces[at, length], upto, sums[-self.longest :]
+
+    def _sample_long(self, word: str, seed: np.uint64) -> np.ndarray:
+        """Sampled ids of one long word, with the space before it."""
+        codes = np.frombuffer((" " + word).encode("utf-32-le", "surrogatepass"), np.uint32)
+        begins = range(0, len(codes), max(LATTICE_AT_ONCE, self.longest))
+        before = [[0.0] * (self.longest - 1) + [1.0]]
+        for begin in begins[:-1]:
+            before.append(self._part_sums(codes, begin, begin + begins.step, before[-1])[-1])
+        left, drawn, parts = len(codes), 0, []
+        for begin, sums in zip(reversed(begins), reversed(before)):
+            at, sizes, pieces, upto, _ = self._part_sums(codes, begin, min(begin + begins.step, len(codes)), sums)
+            ends = np.searchsorted(at, np.arange(left - begin + 1)).tolist()
+            sizes, chances, taken = sizes.tolist(), _random(seed, np.arange(drawn, drawn + left - begin)).tolist(), []
+            while left > begin:
+                low, high = ends[left - begin - 1], ends[left - begin]
+                edge = bisect_right(upto, chances[len(taken)] * upto[high - 1], low, high - 1)
+                taken.append(edge)
+                left -= sizes[edge]
+            parts.append(pieces[taken][::-1])
+            drawn += len(taken)
+        return np.concatenate(parts[::-1])
+
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled ids of all texts in a row, and where each text's ids end."""
         split = pc.split_pattern(texts, " ")
         row = pc.list_parent_indices(split).to_numpy()
         words = pc.list_flatten(split).dictionary_encode()
         lengths = pc.utf8_length(words.dictionary).to_numpy().astype(np.int64) + 1
+        is_long = lengths > LONG_WORD
+        lengths[is_long] = 1  # these are sampled on their own
         ends = np.cumsum(lengths)
-        codes = np.frombuffer("".join(" " + w for w in words.dictionary.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+        short = pc.if_else(pa.array(is_long), "", words.dictionary).to_pylist()
+        codes = np.frombuffer("".join(" " + w for w in short).encode("utf-32-le"), np.uint32).astype(np.int64)
         keys, sizes, pieces, first = [], [], [], 0
         while first < len(lengths):
             base = ends[first] - lengths[first]
@@ -167,10 +216,12 @@ class PieceLattice:
         left[(pc.binary_length(texts).to_numpy() == 0)[row]] = 0
         firsts = np.searchsorted(row, np.arange(len(texts)))
         seed = seeds[row] ^ (np.arange(len(row)) - firsts[row]).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+        alone = {i: self._sample_long(words.dictionary[word[i]].as_py(), seed[i]) for i in np.flatnonzero(is_long[word]).tolist()}
+        left[list(alone)] = 0
         counts, drawn, active = np.zeros(len(at), np.int64), [], np.flatnonzero(left)
         while len(active):
             node = at[active]
-            wanted, edge = node + _random(seed[active], len(drawn)), first_edge[node]
+            wanted, edge = node + _random(seed[active], np.array([len(drawn)])), first_edge[node]
             short = np.flatnonzero(keys[edge] <= wanted)
             while len(short):
                 edge[short] += 1
@@ -180,8 +231,11 @@ class PieceLattice:
             at[active] = node - sizes[edge]
             left[active] -= sizes[edge]
             active = active[left[active] > 0]
+        counts[list(alone)] = [len(pieces) for pieces in alone.values()]
         word_ends = np.cumsum(counts)
         ids = np.zeros(counts.sum(), np.int64)
+        for i, long_ids in alone.items():
+            ids[word_ends[i] - counts[i] : word_ends[i]] = long_ids
         for step, (word, piece) in enumerate(drawn):
             ids[word_ends[word] - 1 - step] = piece
         text_ends = np.cumsum(np.bincount(row, counts, minlength=len(texts)).astype(np.int64))
@@ -200,24 +254,41 @@ class PieceLattice:
         return full.astype(np.int32), after[ends]
 
 
-def sampled_pieces(docs: DataFrame, model: bytes, seed: int = 0, sharpness: float = 1.5) -> DataFrame:
+def _copy_numbers(ids: np.ndarray, before: tuple[int, int] | None) -> np.ndarray:
+    """How many rows right before each row have its id; ``before`` has the last id and number so far."""
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    numbers = np.arange(len(ids)) - np.repeat(starts, np.diff(starts, append=len(ids)))
+    if before and len(ids) and ids[0] == before[0]:
+        numbers[: [*starts, len(ids)][1]] += before[1] + 1
+    return numbers
+
+
+def sampled_pieces(docs: DataFrame, model: bytes, seed: int = 0, sharpness: float = 1.5, vary_copies: bool = False) -> DataFrame:
     """``doc_id, n_pieces, ids, lossless`` of each whole text.
 
     ``lossless`` tells whether decoding the ids gave the text back. Null and empty texts have
-    no pieces; null ids share one seed; repeated rows have equal segmentations.
+    no pieces, an empty table gives no rows, and texts may have any length. Null ids share one
+    seed; repeated rows have equal segmentations. With ``vary_copies``, rows that follow
+    others of their id get segmentations of their own: use it on a stored mixture, where the
+    copies of a document stand together, so that each epoch shows the text cut differently.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model, sharpness)
+        lattice, last = PieceLattice(model, sharpness), None
         for batch in batches:
+            keys = pc.fill_null(batch.column("doc_id"), -1).to_numpy()
+            copy = np.zeros(len(batch), np.int64)
+            if vary_copies and len(batch):
+                copy = _copy_numbers(keys, last)
+                last = (keys[-1], copy[-1])
+            all_seeds = keys.astype(np.uint64) * np.uint64(0xA24BAED4963EE407) + copy.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25) + np.uint64(seed)
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()) // TEXTS_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(batch)]
             for a, b in zip(cuts, cuts[1:]):
                 if a < b:
                     part = batch.slice(a, b - a)
                     texts = pc.fill_null(part.column("text"), "")
-                    seeds = pc.fill_null(part.column("doc_id"), -1).to_numpy().astype(np.uint64) * np.uint64(0xA24BAED4963EE407) + np.uint64(seed)
-                    ids, ends = lattice.sample(texts, seeds)
+                    ids, ends = lattice.sample(texts, all_seeds[a:b])
                     arrays = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
                     same = [decoded == text for decoded, text in zip(lattice.decode(ids, ends), texts.to_pylist())]
                     counts = np.diff(ends, prepend=0)
