@@ -34,9 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Samples a segmentation into token ids for each document."""
+    """Samples a segmentation into token ids for each document, and for each of its copies."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        return lattice.sampled_pieces(docs, file.read())
+        return lattice.sampled_pieces(docs, file.read(), vary_copies=True)
 
 
 STAGES = [
