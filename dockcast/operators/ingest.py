@@ -33,6 +33,7 @@ from dockcast import schemas
 from dockcast.functions import json_kinds as J
 from dockcast.functions.timestamps import parse_iso_timestamp, utc_instant
 from dockcast.sources import snapshots as snap
+from dockcast.sources.tables import within_spans
 
 REQUIRED_KEYS = ["id", "name", "latitude", "longitude", "timestamp", "free_bikes", "empty_slots"]
 SMALLINT_MAX = 32767
@@ -224,31 +225,38 @@ def first_readings(accepted: DataFrame) -> DataFrame:
     return first.select("station_id", "timestamp", "r.free_bikes", "r.empty_slots", "r.snapshot_id")
 
 
-def new_first_records(history: DataFrame, accepted: DataFrame, time_span: tuple | None = None) -> DataFrame:
+def new_first_records(history: DataFrame, accepted: DataFrame, spans: list[tuple] | None = None) -> DataFrame:
     """First readings whose ``(station_id, timestamp)`` is not stored yet, with their ``snapshot_id``.
 
-    ``time_span`` is the (min, max) timestamp of the incoming readings. When given,
-    the stored history is read only inside it, which prunes the history scan.
+    ``spans`` are those of the incoming readings. When given, the stored history is read
+    only inside them, which prunes the history scan.
     """
     candidates = first_readings(accepted)
     stored = history.select("station_id", "timestamp")
-    if time_span is not None:
-        lo, hi = time_span
-        if lo is None:
-            return candidates.limit(0)
-        stored = stored.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") <= F.lit(hi)))
+    if spans is not None:
+        stored = stored.filter(within_spans(F.col("timestamp"), spans))
     return candidates.join(stored, ["station_id", "timestamp"], "left_anti")
 
 
-def new_readings(history: DataFrame, accepted: DataFrame, time_span: tuple | None = None) -> DataFrame:
+def new_readings(history: DataFrame, accepted: DataFrame, spans: list[tuple] | None = None) -> DataFrame:
     """The readings to add to the history; first arrival wins."""
-    return new_first_records(history, accepted, time_span).select(*schemas.HISTORY.fieldNames())
+    return new_first_records(history, accepted, spans).select(*schemas.HISTORY.fieldNames())
 
 
-def reading_time_span(accepted: DataFrame) -> tuple:
-    """First and last timestamp of the incoming readings, as aware UTC values."""
-    first, last = accepted.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
-    return (utc_instant(first), utc_instant(last))
+def reading_spans(accepted: DataFrame, most: int = 12) -> list[tuple]:
+    """Spans of time, as (first, last) in UTC, that together hold all incoming readings.
+
+    Readings of neighbouring dates share a span. A few late ones thus open only their own
+    dates, not all since then. With more than ``most`` spans, those closest together are
+    joined, so that the filter made of them stays short. One row per date reaches the driver.
+    """
+    at = F.unix_micros("timestamp")
+    dates = accepted.where("timestamp IS NOT NULL").groupBy(F.to_date("timestamp")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    found = sorted((utc_instant(row.first), utc_instant(row.last)) for row in dates.select("first", "last").collect())
+    gaps = [(b[0].date() - a[1].date()).days for a, b in zip(found, found[1:])]
+    widest = set(sorted((i for i, days in enumerate(gaps) if days > 1), key=lambda i: -gaps[i])[: most - 1])
+    starts = [0, *(i + 1 for i in sorted(widest))]
+    return [(found[a][0], found[b - 1][1]) for a, b in zip(starts, [*starts[1:], len(found)])] if found else []
 
 
 def append_observations(history: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -275,12 +283,12 @@ def summary_counts(feed: ParsedFeed) -> dict[str, int]:
     }
 
 
-def document_report(feed: ParsedFeed, history: DataFrame, time_span: tuple | None = None) -> DataFrame:
+def document_report(feed: ParsedFeed, history: DataFrame, spans: list[tuple] | None = None) -> DataFrame:
     """What each document contributed: its status, its records and the readings it adds."""
     records = feed.records.groupBy("snapshot_id").agg(
         F.count("*").alias("raw_records"), F.count_if(F.col("accepted")).alias("valid_records"), F.count_if(~F.col("accepted")).alias("invalid_records")
     )
-    added = new_first_records(history, feed.accepted(), time_span).groupBy("snapshot_id").agg(F.count("*").alias("observations_inserted"))
+    added = new_first_records(history, feed.accepted(), spans).groupBy("snapshot_id").agg(F.count("*").alias("observations_inserted"))
     counts = ["raw_records", "valid_records", "invalid_records", "observations_inserted"]
     joined = feed.documents.join(records, "snapshot_id", "left").join(added, "snapshot_id", "left")
     return joined.select(F.regexp_extract("source_file", "[^/]*$", 0).alias("file_name"), "status", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

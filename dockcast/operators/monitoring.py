@@ -58,7 +58,7 @@ def feed_health(feed: ingest.ParsedFeed, history: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("accepted"), delay)).alias("mean_delay_seconds"),
     )
     accepted = feed.accepted()
-    first = ingest.new_first_records(history, accepted, ingest.reading_time_span(accepted))
+    first = ingest.new_first_records(history, accepted, ingest.reading_spans(accepted))
     added = first.join(feed.documents.select("snapshot_id", "network_id", "fetched_at"), "snapshot_id").groupBy("network_id", fetched_hour).agg(F.count("*").alias("new_readings"))
     latest = feed.documents.agg(F.date_trunc("hour", F.max("fetched_at")).alias("latest"))
     begins = feed.documents.groupBy("network_id").agg(F.date_trunc("hour", F.min("fetched_at")).alias("begin"))

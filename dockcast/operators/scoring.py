@@ -9,7 +9,8 @@ result, as the steps after it read it more than once. Each request is then expan
 three lag hours and left-joined to the hourly state on ``(station_id, hour)``; one
 aggregation per request pivots the lags and lists the missing hours. The history read for
 the lookup is limited to the days the requested lag hours fall on, and their span reaches
-the history scan as a pushed filter; the hourly state is computed only there.
+the history scan as a pushed filter; the hourly state is computed only there. Where a stored
+table of station-hours is given instead of readings, only the requests are shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from dockcast.functions.timestamps import normalize_hour as normalize_hour_expr
 from dockcast.functions.timestamps import utc_instant
 from dockcast.operators.features import hourly_state
 from dockcast.operators.modeling import predict
+from dockcast.sources.station_hours import StationHours
 
 LAGS = (1, 2, 3)
 VECTOR_FEATURES = list(FEATURE_SETS[SERVED_FEATURE_SET])
@@ -107,9 +109,19 @@ def needed_history(offsets: DataFrame, history: DataFrame) -> DataFrame:
     return within.filter(F.to_date("timestamp").isin(days))
 
 
-def lag_states(offsets: DataFrame, history: DataFrame) -> DataFrame:
-    """Each required (request, lag, hour) with the hour's latest free bikes, or null when absent."""
-    hourly = hourly_state(needed_history(offsets, history)).select(
+def needed_hours(offsets: DataFrame, hours: StationHours) -> DataFrame:
+    """Stored station-hours from the first to the last required hour."""
+    first, last = offsets.agg(F.unix_micros(F.min("hour")), F.unix_micros(F.max("hour"))).first()
+    return hours.read().filter(F.col("hour_timestamp").between(F.lit(utc_instant(first)), F.lit(utc_instant(last))))
+
+
+def lag_states(offsets: DataFrame, history: DataFrame | StationHours) -> DataFrame:
+    """Each required (request, lag, hour) with the hour's latest free bikes, or null when absent.
+
+    ``history`` is a table of readings or the stored station-hours made from one.
+    """
+    stored = isinstance(history, StationHours)
+    hourly = (needed_hours(offsets, history) if stored else hourly_state(needed_history(offsets, history))).select(
         "station_id", F.col("hour_timestamp").alias("hour"), F.col("free_bikes").cast("double").alias("free_bikes")
     )
     return offsets.join(hourly, ["station_id", "hour"], "left")
@@ -190,7 +202,7 @@ def resolve_requests(state_requests: DataFrame, stations: DataFrame) -> DataFram
     return station_lookup(checked.select(*columns), stations).withColumn("found", F.col("valid") & F.col("found"))
 
 
-def classified_requests(resolved: DataFrame, history: DataFrame) -> DataFrame:
+def classified_requests(resolved: DataFrame, history: DataFrame | StationHours) -> DataFrame:
     """Adds to each resolved request its lag values, its missing hours and its ``status``."""
     lags = pivot_lags(lag_states(lag_hours(resolved.filter("found")), history))
     status = (
@@ -202,13 +214,13 @@ def classified_requests(resolved: DataFrame, history: DataFrame) -> DataFrame:
     return resolved.join(lags, "request_id", "left").withColumn("status", status)
 
 
-def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_state_requests(state_requests: DataFrame, stations: DataFrame, history: DataFrame | StationHours) -> tuple[DataFrame, DataFrame]:
     """All requests with their status, and the rebuilt features of those that are ``ok``."""
     classified = classified_requests(resolve_requests(state_requests, stations), history)
     return classified, served_features(classified.filter("status = 'ok'"))
 
 
-def score_resolved(resolved: DataFrame, history: DataFrame, model: PipelineModel, run_id: str, run_name: str) -> DataFrame:
+def score_resolved(resolved: DataFrame, history: DataFrame | StationHours, model: PipelineModel, run_id: str, run_name: str) -> DataFrame:
     """One answer per resolved request: a prediction, or the first error that applies.
 
     The model sees every row, with zeros in place of features that a request lacks, so that the
@@ -228,7 +240,7 @@ def score_resolved(resolved: DataFrame, history: DataFrame, model: PipelineModel
 def score_station_state(
     state_requests: DataFrame,
     stations: DataFrame,
-    history: DataFrame,
+    history: DataFrame | StationHours,
     model: PipelineModel,
     run_id: str,
     run_name: str,

@@ -47,7 +47,7 @@ class IngestResult:
 def ingest_batch(
     snapshots: DataFrame,
     stations: DataFrame,
-    history: DataFrame | Callable[[tuple], DataFrame],
+    history: DataFrame | Callable[[list[tuple]], DataFrame],
     stations_out: str,
     history_out: str,
     quarantine_out: str,
@@ -62,7 +62,7 @@ def ingest_batch(
     passes the arrival keys stations were last updated from (``applied_arrivals``)
     and collects this batch's (``arrivals_out``), so that redelivered old documents
     never overwrite newer station values. ``history`` may also be a reader taking
-    the (first, last) timestamp of the incoming readings, so that a partitioned
+    the spans of time that hold the incoming readings, so that a partitioned
     store reads only the dates it needs for the anti-join. ``report_out`` gets one row
     per document with what it contributed.
     """
@@ -76,12 +76,12 @@ def ingest_batch(
             ingest.latest_station_records(accepted, applied_arrivals).select("station_id", "arrival").write.mode(
                 "overwrite"
             ).parquet(arrivals_out)
-        span = ingest.reading_time_span(accepted)
-        stored = history(span) if callable(history) else history
-        added = ingest.new_readings(stored, accepted, span)
+        spans = ingest.reading_spans(accepted)
+        stored = history(spans) if callable(history) else history
+        added = ingest.new_readings(stored, accepted, spans)
         tables.with_date_partition(added).write.mode("overwrite").partitionBy("date").parquet(history_out)
         if report_out is not None:
-            ingest.document_report(feed, stored, span).write.mode("overwrite").parquet(report_out)
+            ingest.document_report(feed, stored, spans).write.mode("overwrite").parquet(report_out)
         counts = ingest.summary_counts(feed)
     finally:
         feed.unpersist()
@@ -213,7 +213,7 @@ def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     history = tables.read_history(spark, data_dir)
     accepted = feed.accepted()
     out = os.path.join(new_run_dir(spark, "append_observations"), "history")
-    added = ingest.new_readings(history, accepted, ingest.reading_time_span(accepted))
+    added = ingest.new_readings(history, accepted, ingest.reading_spans(accepted))
     tables.with_date_partition(added).write.mode("overwrite").partitionBy("date").parquet(out)
     return tables.read_history_paths(spark, [tables.table_path(data_dir, "availability_history"), out])
 

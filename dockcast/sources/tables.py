@@ -12,7 +12,7 @@ import os
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,33 +47,15 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "availability_history")
 
 
-def read_history_paths(spark: SparkSession, paths: list[str], span: tuple | None = None) -> DataFrame:
-    """Union of history parts: a base table and any appended, date-partitioned folders.
-
-    With ``span`` = (first, last) timestamp only readings inside it are read: the
-    range reaches each Parquet scan as a pushed filter, and on date-partitioned
-    parts the matching ``date`` range prunes whole partitions.
-    """
-    parts = []
-    for path in paths:
-        partitioned = not path.endswith(".parquet") and _is_partitioned(path)
-        reader = spark.read.schema(schemas.HISTORY_PARTITIONED if partitioned else schemas.HISTORY)
-        if os.path.isdir(path) and not os.listdir(path):
-            continue
-        part = reader.parquet(path)
-        if span is not None:
-            lo, hi = span
-            if partitioned:
-                part = part.filter(F.col("date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
-            part = part.filter(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
-        parts.append(part.select(*schemas.HISTORY.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], schemas.HISTORY)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _is_partitioned(path: str) -> bool:
-    return os.path.isdir(path) and any(entry.startswith("date=") for entry in os.listdir(path))
+def within_spans(value: Column, spans: list[tuple]) -> Column:
+    """Whether a value lies in one of the (first, last) ``spans``; both ends count."""
+    return reduce(Column.__or__, (value.between(F.lit(first), F.lit(last)) for first, last in spans), F.lit(False))
+
+
+def read_history_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Union of history parts: a base table and any appended, date-partitioned folders."""
+    reader, columns = spark.read.schema(schemas.HISTORY), schemas.HISTORY.fieldNames()
+    return reduce(DataFrame.unionByName, (reader.parquet(path).select(*columns) for path in paths))
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast import schemas
-from dockcast.operators import features, scoring
+from dockcast.operators import features, ingest, scoring
 from dockcast.operators.modeling import ModelSpec, fit
 from dockcast.plans import ingest as ingest_jobs
 from dockcast.plans.ingest import ingest_batch
 from dockcast.sources import tables
+from dockcast.sources.station_hours import StationHours
 from dockcast.streaming import compaction, ingest_stream, score_stream
 
 T0 = datetime(2026, 3, 16, 8, 0)
@@ -100,6 +102,80 @@ def test_stream_ingest_equals_batch_across_restart(spark, tmp_path):
     assert got[("a", T0 - timedelta(minutes=600))] == 2
 
 
+def _above_scan(plan: str, table: str) -> list[str]:
+    """The operators between a table's scan and the join above it."""
+    lines = plan.splitlines()
+    at = max(i for i, line in enumerate(lines) if table in line and "FileScan" in line)
+    depth, found = re.search(r"[A-Za-z*]", lines[at]).start(), []
+    for line in reversed(lines[:at]):
+        start = re.search(r"[A-Za-z*]", line).start()
+        if start < depth:
+            depth = start
+            found.append(line)
+            if "Join" in line:
+                return found
+    return found
+
+
+def test_stored_station_hours_follow_the_stream_and_answer_as_the_history_does(spark, tmp_path):
+    tmp = str(tmp_path)
+    stations, history = _base(spark, tmp)
+    rows, hours = _documents(), StationHours(spark, os.path.join(tmp, "hours"), buckets=12)
+    state = ingest_stream.IngestState(spark, os.path.join(tmp, "state"), stations, history)
+    assert hours.read().count() == 0
+    same = lambda a, b: a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    columns = ["station_id", "hour_timestamp", "free_bikes", "empty_slots"]
+    for first, last in ((0, 0), (0, 3), (3, len(rows)), (0, 0)):
+        if last:
+            _land(spark, rows, os.path.join(tmp, "landing"), first, last)
+            ingest_stream.run_until_caught_up(spark, os.path.join(tmp, "landing"), state, os.path.join(tmp, "checkpoint"), keep_hourly=True)
+        before = hours.current()
+        state.refresh_station_hours(hours)
+        assert (hours.current() == before) == (before is not None and not last)
+        assert same(hours.read().select(*columns), features.hourly_state(state.history_before()).select(*columns))
+    files = [name for name in os.listdir(f"{tmp}/hours/{hours.current().version}") if name.endswith(".parquet")]
+    assert len(files) <= 12
+
+    asked = [(i, T0, "abcz"[i % 4], (T0 + timedelta(hours=i % 7 - 2)).isoformat(), 4.0, 6.0) for i in range(60)]
+    resolved = scoring.resolve_requests(spark.createDataFrame(asked, schemas.STATE_REQUESTS), state.stations_before())
+    from_hours = scoring.classified_requests(resolved, StationHours(spark, hours.root))
+    assert same(from_hours, scoring.classified_requests(resolved, state.history_before()))
+    assert scoring.classified_requests(resolved.limit(0), hours).count() == 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a large table
+    try:
+        lookup = scoring.lag_states(scoring.lag_hours(resolved), hours)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = _above_scan(lookup, "station_hours_")
+    assert "Join" in above[-1] and not any("Exchange" in line for line in above), lookup
+
+
+def test_a_late_reading_opens_its_own_date_alone(spark, tmp_path):
+    _base(spark, str(tmp_path))
+    state = ingest_stream.base_state(spark, str(tmp_path), str(tmp_path / "state"))
+    days = [T0 - timedelta(days=n) for n in range(90)]
+    stored = spark.createDataFrame([("a", day, 1, 1) for day in days], schemas.HISTORY)
+    tables.with_date_partition(stored).write.partitionBy("date").parquet(state.path("history", 0))
+
+    incoming = spark.createDataFrame([(days[0],), (days[0] + timedelta(hours=3),), (days[1],), (days[80],)], "timestamp timestamp")
+    spans = ingest.reading_spans(incoming)
+    assert [(first.replace(tzinfo=None), last.replace(tzinfo=None)) for first, last in spans] == [(days[80], days[80]), (days[1], days[0] + timedelta(hours=3))]
+    read = state.history_before(1, spans)
+    assert sorted(row.timestamp for row in read.where("station_id = 'a'").collect()) == [days[80], days[1], days[0]]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = re.search(r"PartitionFilters: \[(.*date.*?)\], PushedFilters", plan).group(1)
+    assert {f"{day:%Y-%m-%d}" for day in (days[80], days[1], days[0])} == set(re.findall(r"\d{4}-\d\d-\d\d", filters))
+
+    assert ingest.reading_spans(incoming.limit(0)) == []
+    every_third = spark.createDataFrame([(day,) for day in days[::3]], "timestamp timestamp")
+    few = ingest.reading_spans(every_third, most=4)
+    assert len(few) == 4 and all(any(a <= day.replace(tzinfo=a.tzinfo) <= b for a, b in few) for day in days[::3])
+
+
 def test_compaction_changes_no_row_and_the_stream_goes_on(spark, tmp_path):
     tmp = str(tmp_path)
     stations, history = _base(spark, tmp)
