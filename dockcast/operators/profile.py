@@ -23,17 +23,29 @@ STATION_MEASURES = ["station_rows", "station_mean_free_bikes", "station_capacity
 
 
 def dataset_overview(labelled: DataFrame, windowed: DataFrame) -> DataFrame:
-    """Rows, first/last hour and distinct stations/hours, for all rows and for the window."""
+    """Rows, first/last hour and distinct stations/hours, for all rows and for the window.
+
+    Each station's hours become the bits of a bitmap, and the bitmaps of all stations are
+    merged. Rows are thus read once, and only a bitmap per station is shuffled.
+    """
+    hour = F.expr("unix_seconds(hour_timestamp) div 3600")
+    by_station = Window.partitionBy("station_id").orderBy("part")
 
     def overview(df: DataFrame, scope: str) -> DataFrame:
-        return df.agg(
-            F.lit(scope).alias("scope"),
+        spans = [F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")]
+        stations = df.groupBy("station_id", F.bitmap_bucket_number(hour).alias("part")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("hour_timestamp").alias("first_hour"),
             F.max("hour_timestamp").alias("last_hour"),
-            F.count_distinct("station_id").alias("stations"),
-            F.count_distinct("hour_timestamp").alias("hours"),
+            F.bitmap_construct_agg(F.bitmap_bit_position(hour)).alias("hours"),
+        )
+        # a station whose hours fill several parts counts in its first
+        counted = stations.withColumn("station", (F.row_number().over(by_station) == 1).cast("int"))
+        parts = counted.groupBy("part").agg(
+            F.sum("rows").alias("rows"), *spans, F.sum("station").alias("stations"), F.bitmap_count(F.bitmap_or_agg("hours")).alias("hours")
         )
+        total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+        return parts.agg(F.lit(scope).alias("scope"), total("rows"), *spans, total("stations"), total("hours"))
 
     return overview(labelled, "all").unionByName(overview(windowed, "window"))
 
@@ -216,29 +228,45 @@ def describe(values: DataFrame, keys: list[str], value: str = "value") -> DataFr
     )
 
 
-def exact_quantiles(rows: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> list[float | None]:
+def exact_quantiles(
+    rows: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000, most: int = 100_000
+) -> list[float | None]:
     """Linearly interpolated quantiles of a column too large to gather in one task.
 
-    Approximate quantiles bracket each wanted rank; the values are then counted exactly up to
-    the bracket and ranked only inside it, which holds about ``4 / accuracy`` of the rows.
+    Each wanted rank has a bracket of values around it. While a bracket holds over ``most``
+    values, approximate quantiles inside it give a narrower one, and the values on either side
+    are counted exactly. Each turn leaves about ``4 / accuracy`` of them. The rest is sorted.
     """
+    v = F.col("v")
     values = rows.select(F.col(column).cast("double").alias("v")).where("v is not null")
     n = values.count()
     if not n:
         return [None] * len(probabilities)
     places = [p * (n - 1) for p in probabilities]
-    ranks = sorted({f(x) for x in places for f in (math.floor, math.ceil)})
-    slack = 2 / accuracy
-    edges = [e for r in ranks for e in (max(0.0, r / n - slack), min(1.0, (r + 1) / n + slack))]
-    bounds = values.agg(F.percentile_approx("v", edges, accuracy)).first()[0]
-    brackets = list(zip(ranks, bounds[::2], bounds[1::2]))
-    below = values.agg(*[F.count_if(F.col("v") < low) for _, low, _ in brackets]).first()
-    found = []
-    for (rank, low, high), before in zip(brackets, below):
-        inside = values.where(F.col("v").between(low, high)).groupBy("v").count()
-        upto = F.sum("count").over(Window.orderBy("v")) + before
-        found.append(inside.withColumn("upto", upto).where(F.col("upto") > rank).agg(F.lit(rank).alias("rank"), F.min("v").alias("v")))
-    at = {row["rank"]: row["v"] for row in reduce(DataFrame.union, found).collect()}
+    inside = lambda low, high: F.when((F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high), v)
+    # by rank: how many values lie before the bracket and in it, and its ends, which it leaves out
+    brackets = {f(x): (0, n, None, None) for x in places for f in (math.floor, math.ceil)}
+    at = {}
+    while wide := {rank: bracket for rank, bracket in brackets.items() if bracket[1] > most}:
+        near = lambda share: [max(0.0, share - 2 / accuracy), min(1.0, share + 2 / accuracy)]
+        edges = values.agg(
+            *[F.percentile_approx(inside(low, high), near((rank - before) / size), accuracy) for rank, (before, size, low, high) in wide.items()]
+        ).first()
+        counts = values.agg(*[F.count_if(c) for a, b in edges for c in (v < a, v <= a, v < b, v <= b)]).first()
+        for i, (rank, (before, size, low, high)) in enumerate(wide.items()):
+            (a, b), (below_a, upto_a, below_b, upto_b) = edges[i], counts[4 * i : 4 * i + 4]
+            del brackets[rank]
+            if below_a <= rank < upto_a or below_b <= rank < upto_b:
+                at[rank] = a if rank < upto_a else b
+            elif rank < below_a:
+                brackets[rank] = (before, below_a - before, low, a)
+            elif rank < below_b:
+                brackets[rank] = (upto_a, below_b - upto_a, a, b)
+            else:
+                brackets[rank] = (upto_b, before + size - upto_b, b, high)
+    if brackets:
+        ranked = [F.sort_array(F.collect_list(inside(low, high)))[rank - before] for rank, (before, _, low, high) in brackets.items()]
+        at |= dict(zip(brackets, values.agg(*ranked).first()))
     return [at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)]) for x in places]
 
 

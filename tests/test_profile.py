@@ -145,7 +145,8 @@ def test_exact_quantiles_equal_sorted_ones(spark):
         values = np.round(rng.normal(size=n), 2)
         rows = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v DOUBLE")
         expected = np.quantile(values, profile.QUARTILES)
-        assert np.allclose(profile.exact_quantiles(rows, "v", profile.QUARTILES, accuracy=200), expected)
+        for most in (100_000, 40, 1):
+            assert np.allclose(profile.exact_quantiles(rows, "v", profile.QUARTILES, accuracy=200, most=most), expected)
     assert profile.exact_quantiles(rows.limit(0), "v", [0.5]) == [None]
 
 
