@@ -180,12 +180,20 @@ def test_compaction_changes_no_row_and_the_stream_goes_on(spark, tmp_path):
     tmp = str(tmp_path)
     stations, history = _base(spark, tmp)
     rows = _documents()
-    store = os.path.join(tmp, "store")
+    store, written = os.path.join(tmp, "store"), []
     state = ingest_stream.IngestState(spark, os.path.join(tmp, "state"), stations, history)
     for first, last in ((0, 3), (3, len(rows))):
         _land(spark, rows, os.path.join(tmp, "landing"), first, last)
         ingest_stream.run_until_caught_up(spark, os.path.join(tmp, "landing"), state, os.path.join(tmp, "checkpoint"))
         state = compaction.compact(compaction.compact(state, store), store)
+        written.append(set(os.listdir(os.path.join(store, "history"))))
+        state = compaction.latest_state(spark, store)
+
+    (last,) = written[1] - written[0]  # compacting twice in a row writes the readings once
+    assert [d for d in os.listdir(os.path.join(store, "history", last)) if d.startswith("date=")] == ["date=2026-03-15"]
+    late = [(T0 - timedelta(hours=11), T0 - timedelta(hours=9))]
+    assert all("date=2026-03-15" in path for path in state.base_readings(late).inputFiles())
+    assert state.base_readings(late).count() == 1
 
     result = ingest_batch(
         spark.createDataFrame(rows, schemas.SNAPSHOTS), spark.read.parquet(stations), spark.read.parquet(history),
