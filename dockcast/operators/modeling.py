@@ -1,20 +1,16 @@
-"""MLlib model fitting: boosted trees, random forest and least squares on named feature sets.
-
-Every fitted model is a ``PipelineModel`` whose first stage assembles the named
-feature set in its fixed order (``is_weekend`` enters as 1.0/0.0), so a saved
-model scores any DataFrame that carries those columns.
-
-Boosted trees follow the usual squared-loss recipe: start from the mean label
-and add shrunken trees. MLlib's ``GBTRegressor`` fits each tree to twice the
-residual and gives its first tree weight 1, so the label is centred on its
-training mean (added back by a final stage) and the step size is half the
-learning rate. The first tree is therefore applied unshrunk; predictions are
-close to, not equal to, other boosting libraries.
-
-Fitting is data-parallel on the executors; only trees and coefficients reach
-the driver. Independent fits (folds, configurations, feature sets) are started
-from driver threads so that their Spark jobs overlap. Fits are memoised per
-run in a ``FitCache`` keyed by the input rows' identity and the parameters.
+"""Model fitting: boosted trees, random forest and least squares on named feature sets.
+
+Every fitted model is a ``PipelineModel`` that takes the named feature set in its fixed
+order (``is_weekend`` enters as 1.0/0.0), so a saved model scores any DataFrame that
+carries those columns. Least squares is MLlib's; for trees see ``operators.trees``.
+
+Boosted trees follow the usual squared-loss recipe: start from the mean label and add
+shrunken trees.
+
+Only trees, coefficients and counts of equal or few rows reach the driver. Independent
+fits (folds, configurations, feature sets) are started from driver threads so that their
+Spark jobs overlap. Fits are memoised per run in a ``FitCache`` keyed by the input rows'
+identity and the parameters.
 """
 
 from __future__ import annotations
@@ -28,17 +24,19 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.config import DEFAULTS, FEATURE_SETS, TARGET_COLUMN, BoostingParams
+from dockcast.operators import trees
 from dockcast.operators.features import with_feature_set_columns
 from dockcast.sources.tables import read_if_written
 
 FEATURES_VECTOR = "_features"
-LABEL = "_label"
+LABEL = trees.LABEL
+COUNTED_FEATURES = {"free_bikes_current", "empty_slots_current", "hour_of_day", "is_weekend", "capacity"}
 
 
 @dataclass(frozen=True)
@@ -96,14 +94,31 @@ def _checkpoint_interval(df: DataFrame) -> int:
     return 10 if df.sparkSession.sparkContext.getCheckpointDir() else -1
 
 
+def few_values(feature_set: str) -> bool:
+    """Whether it holds only bikes, docks and times of day, of which there are few combinations."""
+    return set(FEATURE_SETS[feature_set]) <= COUNTED_FEATURES
+
+
+def _tree_rows(rows: DataFrame, feature_set: str) -> DataFrame:
+    """Features and label as doubles, and how many rows have these values (where that is counted, else 1)."""
+    columns = FEATURE_SETS[feature_set]
+    numbers = with_feature_set_columns(rows, feature_set).select(*(F.col(c).cast("double").alias(c) for c in columns), F.col(TARGET_COLUMN).cast("double").alias(LABEL))
+    if few_values(feature_set):
+        return numbers.groupBy(*numbers.columns).agg(F.count("*").alias(trees.WEIGHT))
+    return numbers.withColumn(trees.WEIGHT, F.lit(1).cast("bigint"))
+
+
 def fit(rows: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Fit ``spec`` on ``rows`` (which carry the feature columns and the target)."""
-    train = _training_rows(rows, spec.feature_set).persist(StorageLevel.MEMORY_AND_DISK)
+    columns, few = FEATURE_SETS[spec.feature_set], few_values(spec.feature_set)
+    binned = spec.kind == "gradient_boosting"
+    train = (_tree_rows if binned else _training_rows)(rows, spec.feature_set).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.isEmpty():
             raise ValueError("cannot fit a model on an empty training set")
         if spec.kind == "gradient_boosting":
-            return _fit_boosted(train, spec)
+            fit_boosted = trees.fit_boosted_counts if few or train.count() <= trees.ONE_TASK else trees.fit_boosted
+            return PipelineModel(stages=[fit_boosted(train, columns, spec.boosting, spec.max_bins)])
         if spec.kind == "random_forest":
             est = RandomForestRegressor(
                 featuresCol=FEATURES_VECTOR,
@@ -137,37 +152,9 @@ def fit(rows: DataFrame, spec: ModelSpec) -> PipelineModel:
         train.unpersist()
 
 
-def _fit_boosted(train: DataFrame, spec: ModelSpec) -> PipelineModel:
-    p = spec.boosting
-    mean = train.agg(F.avg(LABEL)).first()[0]
-    centred = train.withColumn(LABEL, F.col(LABEL) - F.lit(mean))
-    est = GBTRegressor(
-        featuresCol=FEATURES_VECTOR,
-        labelCol=LABEL,
-        predictionCol="_centred_prediction",
-        lossType="squared",
-        maxIter=p.n_estimators,
-        stepSize=p.learning_rate / 2.0,
-        maxDepth=p.max_depth,
-        minInstancesPerNode=p.min_samples_leaf,
-        subsamplingRate=p.subsample,
-        featureSubsetStrategy="all",
-        maxBins=spec.max_bins,
-        maxMemoryInMB=1024,
-        seed=p.seed,
-        checkpointInterval=_checkpoint_interval(train),
-    )
-    model = est.fit(centred)
-    add_mean = SQLTransformer(
-        statement=f"SELECT *, _centred_prediction + CAST({mean!r} AS DOUBLE) AS prediction FROM __THIS__"
-    )
-    return PipelineModel(stages=[assembler(spec.feature_set), model, add_mean])
-
-
 def predict(model: PipelineModel, rows: DataFrame, feature_set: str) -> DataFrame:
     """Rows with a ``prediction`` column; helper columns are dropped."""
-    out = model.transform(with_feature_set_columns(rows, feature_set))
-    return out.drop(FEATURES_VECTOR, "_centred_prediction")
+    return model.transform(with_feature_set_columns(rows, feature_set)).drop(FEATURES_VECTOR)
 
 
 class FitCache:
