@@ -111,7 +111,7 @@ def _tree_rows(rows: DataFrame, feature_set: str) -> DataFrame:
 def fit(rows: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Fit ``spec`` on ``rows`` (which carry the feature columns and the target)."""
     columns, few = FEATURE_SETS[spec.feature_set], few_values(spec.feature_set)
-    binned = spec.kind == "gradient_boosting"
+    binned = spec.kind == "gradient_boosting" or (spec.kind == "random_forest" and few)
     train = (_tree_rows if binned else _training_rows)(rows, spec.feature_set).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.isEmpty():
@@ -119,6 +119,8 @@ def fit(rows: DataFrame, spec: ModelSpec) -> PipelineModel:
         if spec.kind == "gradient_boosting":
             fit_boosted = trees.fit_boosted_counts if few or train.count() <= trees.ONE_TASK else trees.fit_boosted
             return PipelineModel(stages=[fit_boosted(train, columns, spec.boosting, spec.max_bins)])
+        if binned:
+            return PipelineModel(stages=[trees.fit_forest(train, columns, spec.forest_trees, spec.forest_depth, spec.seed, spec.max_bins)])
         if spec.kind == "random_forest":
             est = RandomForestRegressor(
                 featuresCol=FEATURES_VECTOR,

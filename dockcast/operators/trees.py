@@ -189,6 +189,19 @@ def _in_tasks(rows: DataFrame, columns: Sequence[str], edges: list[np.ndarray],
     return TreeSum.of(columns, edges, [list(tree) for tree in fitted])
 
 
+def fit_forest(rows: DataFrame, columns: Sequence[str], trees: int, depth: int, seed: int, max_bins: int) -> TreeSum:
+    """The mean of trees on bootstrap samples of counted rows, with every feature tried at each split."""
+
+    def train(number: int, bins: np.ndarray, label: np.ndarray, count: np.ndarray) -> list[Tree]:
+        weight = np.random.default_rng([seed, number]).poisson(count).astype(float)
+        drawn = np.flatnonzero(weight)
+        tree = grow_here(np.ascontiguousarray(bins[:, drawn]), weight[drawn], label[drawn], depth, 1, max_bins)
+        tree.value /= trees
+        return [tree]
+
+    return _in_tasks(rows, columns, bin_edges(rows, columns, max_bins), trees, train)
+
+
 def fit_boosted_counts(rows: DataFrame, columns: Sequence[str], params: BoostingParams, max_bins: int) -> TreeSum:
     """``fit_boosted`` for counted rows, or at most ``ONE_TASK`` others."""
 

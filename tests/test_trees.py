@@ -43,3 +43,8 @@ def test_spread_rows_give_the_same_trees_as_counted_ones(spark, rows, monkeypatc
     spread, together = trees.fit_boosted(numbers, columns, params, 128), trees.fit_boosted_counts(counted, columns, params, 128)
     a, b = (np.array([r.prediction for r in model.transform(rows).select("prediction").collect()]) for model in (spread, together))
     assert np.allclose(a, b, atol=1e-4) and len(set(a.round(6))) > 8
+
+
+def test_a_forest_of_deep_trees_fits_closely(rows):
+    known = predict(fit(rows, ModelSpec("random_forest", "core", forest_trees=30, forest_depth=14)), rows, "core").toPandas()
+    assert (known.prediction - known.free_bikes_next_hour).abs().mean() < 0.2
