@@ -30,7 +30,9 @@ from dockcast.session import work_dir
 
 LABEL, WEIGHT = "_label", "_weight"
 EDGE_SAMPLE = 50_000  # rows, about, whose quantiles are the bin edges
-CHUNK = 1 << 14  # rows summed at a time, few enough to stay in the processor's cache
+CHUNK = 1 << 16  # rows summed at a time, few enough to stay in the processor's cache
+JOINT = 1 << 13  # combinations of bins of the features that are summed together
+SMALL = 64  # nodes of a tree whose splits are applied one after another, each to all rows
 NODES = 4096  # nodes whose sums are held at a time
 ONE_TASK = 500_000  # rows that one task may train on although they were not counted
 BLOCK = 1 << 20  # rows kept together as one element of the spread rows
@@ -54,11 +56,21 @@ class Tree:
         """The next node of each row; rows in leaves stay."""
         return self.child[node] + (bins[self.feature[node], np.arange(len(node))] > self.cut[node])
 
+    def reach(self, bins: np.ndarray, node: np.ndarray | None = None) -> np.ndarray:
+        """The leaf of each row, which starts at ``node`` or the root."""
+        if len(self.value) > SMALL:
+            node = np.zeros(bins.shape[1], np.int64) if node is None else node.astype(np.int64, copy=False)
+            while (self.child[node] != node).any():
+                node = self.step(bins, node)
+            return node
+        node = np.zeros(bins.shape[1], np.uint8) if node is None else node.copy()
+        for split in np.flatnonzero(self.cut != LEAF).tolist():  # parents come before their children
+            onward = (bins[self.feature[split]] > int(self.cut[split])) + np.uint8(self.child[split] - split)
+            node += (node == split) * onward
+        return node
+
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        node, after = None, np.zeros(bins.shape[1], np.int64)
-        while node is None or not np.array_equal(node, after):
-            node, after = after, self.step(bins, after)
-        return self.value[node]
+        return self.value[self.reach(bins)]
 
     def split(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, values: np.ndarray) -> None:
         """Gives each of ``nodes`` two children with the given values."""
@@ -76,27 +88,61 @@ def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.nd
     return np.stack([np.searchsorted(e, c, side="left").astype(np.uint8) for c, e in zip(columns, edges)])
 
 
+def bin_counts(edges: Sequence[np.ndarray]) -> list[int]:
+    return [len(e) + 1 for e in edges]
+
+
 def chunks(rows: int, size: int = CHUNK) -> Iterator[slice]:
     return (slice(at, at + size) for at in range(0, rows, size))
 
 
-def bin_sums(bins: np.ndarray, node: np.ndarray, first: int, width: int, weight: np.ndarray, target: np.ndarray, max_bins: int) -> np.ndarray:
-    """Weight, and weighted target, by feature, node (``width`` of them from ``first``) and bin."""
-    size = (width + 1) * max_bins
-    sums = np.zeros((2, len(bins), size))
-    for part in chunks(len(node), max(CHUNK, 2 * size)):
-        slot = node[part] - first
-        slot = np.where((slot < 0) | (slot >= width), width, slot) * max_bins  # rows of other nodes share a last one
-        of_part = weight[part], weight[part] * target[part]
-        for f, column in enumerate(bins[:, part]):
-            place = slot + column
-            for kind, amount in enumerate(of_part):
-                sums[kind, f] += np.bincount(place, amount, size)
-    return sums.reshape(2, len(bins), width + 1, max_bins)[:, :, :width]
+def summed_together(sizes: Sequence[int], most: int) -> list[list[int]]:
+    """All features, in groups whose bins have at most ``most`` combinations; one feature may have more."""
+    groups: list[list[int]] = []
+    for feature in sorted(range(len(sizes)), key=lambda f: -sizes[f]):
+        fitting = (g for g in groups if sizes[feature] * np.prod([sizes[f] for f in g]) <= most)
+        group = next(fitting, None)
+        if group is None:
+            groups.append([feature])
+        else:
+            group.append(feature)
+    return groups
 
 
-def best_splits(sums: np.ndarray, min_leaf: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each node: whether a split lessens the squared error, its feature, its cut and both sides' means."""
+def bin_sums(bins: np.ndarray, node: np.ndarray, nodes: np.ndarray, weight: np.ndarray, target: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """Weight, and weighted target, by feature, node (those in ``nodes``) and bin.
+
+    ``sizes`` are the numbers of bins. Weights are counts, or tell whether a row takes part. Features
+    of few bins are counted by their combinations, which takes one pass for several of them.
+    """
+    width = len(nodes)
+    slots = np.full(max(nodes.max(), node.max(initial=0)) + 1, -1)
+    slots[nodes] = np.arange(width)
+    groups = summed_together(sizes, min(JOINT, 8 * JOINT // width))
+    joint = [np.zeros((2, width * int(np.prod([sizes[f] for f in group])))) for group in groups]
+    for part in chunks(len(target), max(CHUNK, 2 * max(sums.shape[1] for sums in joint))):
+        slot = slots[node[part]]
+        rows = np.flatnonzero((slot >= 0) & (weight[part] > 0))
+        slot, amount = slot[rows], target[part][rows].astype(np.float64)
+        count = None if weight.dtype == bool else weight[part][rows]
+        amount = amount if count is None else amount * count
+        for group, sums in zip(groups, joint):
+            code = bins[group[0], part].astype(np.uint16)
+            for f in group[1:]:
+                code = code * np.uint16(sizes[f]) + bins[f, part]
+            place = slot * (sums.shape[1] // width) + code[rows]
+            sums[0] += np.bincount(place, count, sums.shape[1])
+            sums[1] += np.bincount(place, amount, sums.shape[1])
+    single = np.zeros((2, len(bins), width, max(sizes)))
+    for group, sums in zip(groups, joint):
+        sums = sums.reshape(2, width, *(sizes[f] for f in group))
+        for axis, f in enumerate(group, start=2):
+            single[:, f, :, : sizes[f]] = sums.sum(axis=tuple(a for a in range(2, sums.ndim) if a != axis))
+    return single
+
+
+def best_splits(sums: np.ndarray, min_leaf: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each node: whether a split lessens the squared error, its feature, its cut, both sides' means, and which side is smaller."""
     left = np.cumsum(sums, axis=3)
     total = left[..., -1:]
     right = total - left
@@ -107,41 +153,49 @@ def best_splits(sums: np.ndarray, min_leaf: float) -> tuple[np.ndarray, np.ndarr
     best = flat.argmax(axis=1)
     node = np.arange(len(gain))
     feature, cut = np.divmod(best, sums.shape[3])
-    means = [side[1, feature, node, cut] / np.maximum(side[0, feature, node, cut], 1e-300) for side in (left, right)]
-    return flat[node, best] > 1e-9, feature, cut, np.stack(means, axis=1)
+    sides = [side[:, feature, node, cut] for side in (left, right)]
+    means = [amount / np.maximum(count, 1e-300) for count, amount in sides]
+    return flat[node, best] > 1e-9, feature, cut, np.stack(means, axis=1), (sides[1][0] < sides[0][0]).astype(int)
 
 
-def grow(sums: Callable[[Tree, int, int, int], np.ndarray], depth: int, min_leaf: float) -> Tree:
+def grow(sums: Callable[[Tree, np.ndarray], np.ndarray], depth: int, min_leaf: float) -> Tree:
     """A tree of at most ``depth`` levels of splits.
 
-    ``sums`` gets the tree so far, its number of levels, a first node and a number of nodes, and returns
-    the ``bin_sums`` of all rows in these nodes.
+    ``sums`` gets the tree so far and some of its leaves, and returns the ``bin_sums`` of all rows in
+    these. Of two siblings only the smaller one is asked for: the other has the rest of its parent.
     """
-    tree, start = Tree(), 0
+    tree, start, parents, smaller = Tree(), 0, None, None
     for level in range(depth):
-        end, found = len(tree.value), []
-        for first in range(start, end, NODES):
-            of_nodes = sums(tree, level, first, min(NODES, end - first))
+        nodes, found = np.arange(start, len(tree.value)), []
+        for part in chunks(len(nodes), NODES):
+            if parents is None:
+                of_nodes = sums(tree, nodes[part])
+            else:
+                of_nodes, of_smaller = np.repeat(parents, 2, axis=2), sums(tree, nodes[smaller])
+                of_nodes[:, :, smaller ^ 1] -= of_smaller
+                of_nodes[:, :, smaller] = of_smaller
             if level == 0:
                 tree.value[0] = of_nodes[1, 0].sum() / max(of_nodes[0, 0].sum(), 1e-300)
             found.append(best_splits(of_nodes, min_leaf))
-        splits, feature, cut, means = (np.concatenate(parts) for parts in zip(*found))
+        splits, feature, cut, means, side = (np.concatenate(parts) for parts in zip(*found))
         if not splits.any():
             break
-        tree.split(start + np.flatnonzero(splits), feature[splits], cut[splits], means[splits])
-        start = end
+        smaller = 2 * np.arange(splits.sum()) + side[splits]
+        parents = of_nodes[:, :, splits] if 2 * len(smaller) <= NODES and len(found) == 1 else None
+        start, split = len(tree.value), start + np.flatnonzero(splits)
+        tree.split(split, feature[splits], cut[splits], means[splits])
     return tree
 
 
-def grow_here(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, depth: int, min_leaf: float, max_bins: int) -> Tree:
+def grow_here(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, depth: int, min_leaf: float, sizes: Sequence[int]) -> Tree:
     """``grow`` on rows that are all in this task."""
-    node, reached = np.zeros(len(target), np.int64), 0
+    node, reached = None, 0
 
-    def sums(tree: Tree, level: int, first: int, width: int) -> np.ndarray:
+    def sums(tree: Tree, nodes: np.ndarray) -> np.ndarray:
         nonlocal node, reached
-        if reached < level:
-            node, reached = tree.step(bins, node), level
-        return bin_sums(bins, node, first, width, weight, target, max_bins)
+        if reached < len(tree.value):
+            node, reached = tree.reach(bins, node), len(tree.value)
+        return bin_sums(bins, node, nodes, weight, target, sizes)
 
     return grow(sums, depth, min_leaf)
 
@@ -195,11 +249,13 @@ def fit_forest(rows: DataFrame, columns: Sequence[str], trees: int, depth: int,
     def train(number: int, bins: np.ndarray, label: np.ndarray, count: np.ndarray) -> list[Tree]:
         weight = np.random.default_rng([seed, number]).poisson(count).astype(float)
         drawn = np.flatnonzero(weight)
-        tree = grow_here(np.ascontiguousarray(bins[:, drawn]), weight[drawn], label[drawn], depth, 1, max_bins)
+        tree = grow_here(np.ascontiguousarray(bins[:, drawn]), weight[drawn], label[drawn], depth, 1, sizes)
         tree.value /= trees
         return [tree]
 
-    return _in_tasks(rows, columns, bin_edges(rows, columns, max_bins), trees, train)
+    edges = bin_edges(rows, columns, max_bins)
+    sizes = bin_counts(edges)
+    return _in_tasks(rows, columns, edges, trees, train)
 
 
 def fit_boosted_counts(rows: DataFrame, columns: Sequence[str], params: BoostingParams, max_bins: int) -> TreeSum:
@@ -210,13 +266,15 @@ def fit_boosted_counts(rows: DataFrame, columns: Sequence[str], params: Boosting
         trees, missing, draw = [Tree(value=[mean])], label - mean, np.random.default_rng(params.seed)
         for _ in range(params.n_estimators):
             weight = (draw.binomial(count, params.subsample) if params.subsample < 1 else count).astype(float)
-            tree = grow_here(bins, weight, missing, params.max_depth, params.min_samples_leaf, max_bins)
+            tree = grow_here(bins, weight, missing, params.max_depth, params.min_samples_leaf, sizes)
             tree.value *= params.learning_rate
             missing -= tree.predict(bins)
             trees.append(tree)
         return trees
 
-    return _in_tasks(rows, columns, bin_edges(rows, columns, max_bins), 1, train)
+    edges = bin_edges(rows, columns, max_bins)
+    sizes = bin_counts(edges)
+    return _in_tasks(rows, columns, edges, 1, train)
 
 
 Block = tuple[tuple[int, int], np.ndarray, np.ndarray]  # its place, the bins and what the trees still miss
@@ -264,20 +322,16 @@ def fit_boosted(rows: DataFrame, columns: Sequence[str], params: BoostingParams,
     """
     work_dir(rows.sparkSession)  # sets the checkpoint folder
     edges, mean = bin_edges(rows, columns, max_bins), rows.agg(F.avg(LABEL)).first()[0]
+    sizes = bin_counts(edges)
     blocks, trees = _blocks(rows, columns, edges, mean).persist(StorageLevel.MEMORY_AND_DISK), [Tree(value=[mean])]
     for number in range(params.n_estimators):
 
-        def sums(tree: Tree, level: int, first: int, width: int) -> np.ndarray:
+        def sums(tree: Tree, nodes: np.ndarray) -> np.ndarray:
             def of_task(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-                total = np.zeros((2, len(columns), width, max_bins))
+                total = np.zeros((2, len(columns), len(nodes), max(sizes)))
                 for place, bins, missing in blocks:
-                    draw = np.random.default_rng([params.seed, number, *place])
-                    for part in chunks(len(missing)):
-                        here, node = bins[:, part], np.zeros(len(missing[part]), np.int64)
-                        for _ in range(level):
-                            node = tree.step(here, node)
-                        weight = (draw.random(len(node), np.float32) < params.subsample).astype(float)
-                        total += bin_sums(here, node, first, width, weight, missing[part], max_bins)
+                    drawn = np.random.default_rng([params.seed, number, *place]).random(len(missing), np.float32) < params.subsample
+                    total += bin_sums(bins, tree.reach(bins), nodes, drawn, missing, sizes)
                 yield total
 
             return sum(blocks.mapPartitions(of_task).collect())

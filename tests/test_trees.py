@@ -48,3 +48,31 @@ def test_spread_rows_give_the_same_trees_as_counted_ones(spark, rows, monkeypatc
 def test_a_forest_of_deep_trees_fits_closely(rows):
     known = predict(fit(rows, ModelSpec("random_forest", "core", forest_trees=30, forest_depth=14)), rows, "core").toPandas()
     assert (known.prediction - known.free_bikes_next_hour).abs().mean() < 0.2
+
+
+def test_joint_sums_are_those_of_each_feature():
+    draw, sizes = np.random.default_rng(5), [100, 90, 24, 2, 7]
+    bins = np.stack([draw.integers(0, size, 5000) for size in sizes]).astype(np.uint8)
+    node, weight, target = draw.integers(0, 6, 5000), draw.integers(0, 3, 5000), draw.normal(size=5000)
+    assert len(trees.summed_together(sizes, trees.JOINT)) < len(sizes)
+    for kind in (weight, weight > 0):
+        found = trees.bin_sums(bins, node, np.array([2, 5]), kind, target, sizes)
+        for f, size in enumerate(sizes):
+            for slot, of_node in enumerate((node == 2, node == 5)):
+                expected = [np.bincount(bins[f][of_node], amount[of_node], 100) for amount in (kind, kind * target)]
+                assert np.allclose(found[:, f, slot], expected)
+
+
+def test_only_the_smaller_of_two_siblings_is_summed():
+    draw, summed = np.random.default_rng(6), []
+    bins = draw.integers(0, 50, (3, 4000)).astype(np.uint8)
+    target = np.where(bins[0] > 39, 9.0, 0) + np.where(bins[1] > 29, 3.0, 0) + (bins[2] > 9)
+
+    def sums(tree, nodes):
+        node = tree.reach(bins)
+        summed.append(np.isin(node, nodes).sum())
+        return trees.bin_sums(bins, node, nodes, np.ones(4000, bool), target, [50] * 3)
+
+    tree = trees.grow(sums, 3, 1)
+    assert len(tree.value) == 15 and np.allclose(tree.predict(bins), target)
+    assert summed[0] == 4000 and max(summed[1:]) <= 2000
