@@ -393,3 +393,16 @@ def test_offsets_beyond_18_hours_and_year_zero(spark):
     texts = ["2026-03-01T08:30:00+19:00", "2026-03-01 08:30-23:59", "0000-03-01T08:30:00", "2026-03-01T08:30+24:00"]
     found = spark.createDataFrame([(t,) for t in texts], "t STRING").select(parse_iso_timestamp(F.col("t")).alias("p"))
     assert [r.p for r in found.collect()] == [datetime(2026, 2, 28, 13, 30), datetime(2026, 3, 2, 8, 29), None, None]
+
+
+def test_empty_files_are_found_without_asking_for_each_file(spark, tmp_path, monkeypatch):
+    names = ["5_6.json", "a b+c%20é.json", "x=1.json"]
+    for name in names:
+        (tmp_path / name).touch()
+    for i in range(300):
+        (tmp_path / f"7_{i} +%.json").write_text("{}")
+    calls, client = [], type(spark._jvm._gateway_client)
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, *args, **more: calls.append(1) or send(self, *args, **more))
+    found = {row.path.rsplit("/", 1)[1] for row in snap.empty_files(spark, str(tmp_path)).collect()}
+    assert found == set(names) and len(calls) < 300
