@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.config import GBT_PRESETS, BoostingParams
 from dockcast.operators import scoring
+from dockcast.operators.modeling import run_parallel
 from dockcast.plans import models
 from dockcast.session import ensure_utc, new_run_dir
 from dockcast.sources import tables
@@ -25,7 +26,10 @@ def save_candidates(spark: SparkSession, data_dir: str, presets: Mapping[str, Bo
     """Fits, tests and saves a model for each preset; returns their run ids. Promotes none."""
     data = models.ModelingData(spark, data_dir)
     try:
-        return {name: models.save_candidate(data, candidate_store(spark, data_dir), params, name) for name, params in presets.items()}
+        data.training  # read once, before the threads start
+        store = candidate_store(spark, data_dir)
+        save = [lambda name=name, params=params: models.save_candidate(data, store, params, name) for name, params in presets.items()]
+        return dict(zip(presets, run_parallel(save)))
     finally:
         data.release()
 
