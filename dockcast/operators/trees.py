@@ -258,17 +258,33 @@ def fit_forest(rows: DataFrame, columns: Sequence[str], trees: int, depth: int,
     return _in_tasks(rows, columns, edges, trees, train)
 
 
+def equal_bins(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts rows of equal bins together, and where in it each such group begins."""
+    order = np.lexsort(bins)
+    differs = np.zeros(len(order), bool)
+    differs[:1] = True
+    for feature in bins:
+        differs[1:] |= np.diff(feature[order]) != 0
+    return order, np.flatnonzero(differs)
+
+
 def fit_boosted_counts(rows: DataFrame, columns: Sequence[str], params: BoostingParams, max_bins: int) -> TreeSum:
-    """``fit_boosted`` for counted rows, or at most ``ONE_TASK`` others."""
+    """``fit_boosted`` for counted rows, or at most ``ONE_TASK`` others.
+
+    A tree cannot tell rows of equal bins apart, so on counted rows it is grown on their number and mean.
+    """
 
     def train(_: int, bins: np.ndarray, label: np.ndarray, count: np.ndarray) -> list[Tree]:
-        mean = np.average(label, weights=count)
-        trees, missing, draw = [Tree(value=[mean])], label - mean, np.random.default_rng(params.seed)
+        mean, draw = np.average(label, weights=count), np.random.default_rng(params.seed)
+        order, first = equal_bins(bins) if count.max() > 1 else (np.arange(len(count)),) * 2
+        cells, size = np.ascontiguousarray(bins[:, order[first]]), np.diff(first, append=len(order))
+        trees, missing = [Tree(value=[mean])], label[order] - mean
         for _ in range(params.n_estimators):
-            weight = (draw.binomial(count, params.subsample) if params.subsample < 1 else count).astype(float)
-            tree = grow_here(bins, weight, missing, params.max_depth, params.min_samples_leaf, sizes)
+            drawn = (draw.binomial(count, params.subsample) if params.subsample < 1 else count)[order].astype(float)
+            weight, total = np.add.reduceat(drawn, first), np.add.reduceat(drawn * missing, first)
+            tree = grow_here(cells, weight, total / np.maximum(weight, 1), params.max_depth, params.min_samples_leaf, sizes)
             tree.value *= params.learning_rate
-            missing -= tree.predict(bins)
+            missing -= np.repeat(tree.predict(cells), size)
             trees.append(tree)
         return trees
 

@@ -63,6 +63,16 @@ def test_joint_sums_are_those_of_each_feature():
                 assert np.allclose(found[:, f, slot], expected)
 
 
+def test_counted_rows_of_equal_bins_are_one_to_a_tree(spark, rows, monkeypatch):
+    grown, grow_here = [], trees.grow_here
+    monkeypatch.setattr(trees, "grow_here", lambda bins, *rest: grown.append(bins) or grow_here(bins, *rest))
+    monkeypatch.setattr(trees, "_in_tasks", lambda known, columns, edges, tasks, train: train(0, *trees._counted(known, columns, edges)))
+    columns = ["free_bikes_current", "hour_of_day"]
+    numbers = rows.select(*(F.col(c).cast("double") for c in columns), F.col("free_bikes_next_hour").cast("double").alias(trees.LABEL))
+    trees.fit_boosted_counts(numbers.groupBy(*numbers.columns).agg(F.count("*").alias(trees.WEIGHT)), columns, BoostingParams(2, 0.3, 3, 5, 0.8), 128)
+    assert [bins.shape[1] for bins in grown] == [12 * 24] * 2
+
+
 def test_only_the_smaller_of_two_siblings_is_summed():
     draw, summed = np.random.default_rng(6), []
     bins = draw.integers(0, 50, (3, 4000)).astype(np.uint8)
