@@ -35,7 +35,7 @@ JOINT = 1 << 13  # combinations of bins of the features that are summed together
 SMALL = 64  # nodes of a tree whose splits are applied one after another, each to all rows
 NODES = 4096  # nodes whose sums are held at a time
 ONE_TASK = 500_000  # rows that one task may train on although they were not counted
-BLOCK = 1 << 20  # rows kept together as one element of the spread rows
+BLOCK = 1 << 17  # rows kept together as one element of the spread rows
 CHECKPOINT = 40  # trees after which the residuals are written, so that their history stays short
 LEAF = 255  # the cut of a leaf: no bin lies above it
 
@@ -141,6 +141,39 @@ def bin_sums(bins: np.ndarray, node: np.ndarray, nodes: np.ndarray, weight: np.n
     return single
 
 
+def drawn_sums(bins: np.ndarray, node: np.ndarray, nodes: np.ndarray, drawn: np.ndarray, target: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """``bin_sums`` of the ``drawn`` rows, each counted once, in half the passes.
+
+    Count and target of a row are added as one number: the count in its upper bits, the target below,
+    in whole steps of at most 1/500,000 of the largest target. Such sums are exact for a chunk of rows.
+    """
+    width, one, most = len(nodes), 2.0**36, 2.0**19 - 1
+    slots = np.full(max(nodes.max(), node.max(initial=0)) + 1, -1)
+    slots[nodes] = np.arange(width)
+    groups = summed_together(sizes, min(2 * JOINT, 8 * JOINT // width))
+    single = np.zeros((2, len(bins), width, max(sizes)))
+    for part in chunks(len(target)):
+        step = max(float(np.abs(target[part]).max()), 1e-30) / most
+        if len(slots) == 1:  # all rows are in the root
+            rows, slot, counted = slice(None), 0, drawn[part]
+        else:
+            rows = np.flatnonzero((slots >= 0)[node[part]] & drawn[part])
+            slot, counted = slots[node[part][rows]], True
+        amount = (np.rint(target[part][rows] / np.float64(step)) + one) * counted
+        for group in groups:
+            code, span = bins[group[0], part].astype(np.uint16), int(np.prod([sizes[f] for f in group]))
+            for f in group[1:]:
+                code = code * np.uint16(sizes[f]) + bins[f, part]
+            place = code[rows] if width == 1 else slot * span + code[rows]
+            sums = np.bincount(place, amount, width * span).reshape(width, *(sizes[f] for f in group))
+            for axis, f in enumerate(group, start=1):
+                of_bins = sums.sum(axis=tuple(a for a in range(1, sums.ndim) if a != axis))
+                count = np.rint(of_bins / one)
+                single[0, f, :, : sizes[f]] += count
+                single[1, f, :, : sizes[f]] += (of_bins - count * one) * step
+    return single
+
+
 def best_splits(sums: np.ndarray, min_leaf: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each node: whether a split lessens the squared error, its feature, its cut, both sides' means, and which side is smaller."""
     left = np.cumsum(sums, axis=3)
@@ -339,15 +372,15 @@ def fit_boosted(rows: DataFrame, columns: Sequence[str], params: BoostingParams,
     work_dir(rows.sparkSession)  # sets the checkpoint folder
     edges, mean = bin_edges(rows, columns, max_bins), rows.agg(F.avg(LABEL)).first()[0]
     sizes = bin_counts(edges)
-    blocks, trees = _blocks(rows, columns, edges, mean).persist(StorageLevel.MEMORY_AND_DISK), [Tree(value=[mean])]
+    blocks, trees = _blocks(rows, columns, edges, mean).persist(StorageLevel.MEMORY_AND_DISK_DESER), [Tree(value=[mean])]
     for number in range(params.n_estimators):
 
         def sums(tree: Tree, nodes: np.ndarray) -> np.ndarray:
             def of_task(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-                total = np.zeros((2, len(columns), len(nodes), max(sizes)))
+                total, summed = np.zeros((2, len(columns), len(nodes), max(sizes))), drawn_sums if len(nodes) <= SMALL else bin_sums
                 for place, bins, missing in blocks:
-                    drawn = np.random.default_rng([params.seed, number, *place]).random(len(missing), np.float32) < params.subsample
-                    total += bin_sums(bins, tree.reach(bins), nodes, drawn, missing, sizes)
+                    draw = np.frombuffer(np.random.default_rng([params.seed, number, *place]).bytes(2 * len(missing)), np.uint16)
+                    total += summed(bins, tree.reach(bins), nodes, draw < params.subsample * 2**16, missing, sizes)
                 yield total
 
             return sum(blocks.mapPartitions(of_task).collect())
@@ -357,7 +390,7 @@ def fit_boosted(rows: DataFrame, columns: Sequence[str], params: BoostingParams,
         trees.append(tree)
         if number > 0:
             before.unpersist()
-        before, blocks = blocks, blocks.map(_without(tree)).persist(StorageLevel.MEMORY_AND_DISK)
+        before, blocks = blocks, blocks.map(_without(tree)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if (number + 1) % CHECKPOINT == 0:
             blocks.checkpoint()
     before.unpersist()

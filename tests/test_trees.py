@@ -63,6 +63,16 @@ def test_joint_sums_are_those_of_each_feature():
                 assert np.allclose(found[:, f, slot], expected)
 
 
+def test_drawn_rows_are_summed_in_one_pass():
+    draw, sizes = np.random.default_rng(7), [100, 90, 24, 2, 7]
+    bins = np.stack([draw.integers(0, size, 150_000) for size in sizes]).astype(np.uint8)
+    drawn, target = draw.random(150_000) < 0.8, draw.normal(size=150_000).astype(np.float32)
+    for node, nodes in ((np.zeros(150_000, int), [0]), (draw.integers(0, 6, 150_000), [2, 5])):
+        found = trees.drawn_sums(bins, node, np.array(nodes), drawn, target, sizes)
+        expected = trees.bin_sums(bins, node, np.array(nodes), drawn, target, sizes)
+        assert (found[0] == expected[0]).all() and np.allclose(found[1], expected[1], atol=0.01)
+
+
 def test_counted_rows_of_equal_bins_are_one_to_a_tree(spark, rows, monkeypatch):
     grown, grow_here = [], trees.grow_here
     monkeypatch.setattr(trees, "grow_here", lambda bins, *rest: grown.append(bins) or grow_here(bins, *rest))
