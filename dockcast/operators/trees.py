@@ -36,6 +36,8 @@ SMALL = 64  # nodes of a tree whose splits are applied one after another, each t
 NODES = 4096  # nodes whose sums are held at a time
 ONE_TASK = 500_000  # rows that one task may train on although they were not counted
 BLOCK = 1 << 17  # rows kept together as one element of the spread rows
+SHARE = 400_000  # rows of a task at least, so that fits of fewer rows leave room for others beside them
+TAKEN_OFF = 5  # trees after which what is still missing is kept anew; until then each pass takes them off
 CHECKPOINT = 40  # trees after which the residuals are written, so that their history stays short
 LEAF = 255  # the cut of a leaf: no bin lies above it
 
@@ -329,8 +331,8 @@ def fit_boosted_counts(rows: DataFrame, columns: Sequence[str], params: Boosting
 Block = tuple[tuple[int, int], np.ndarray, np.ndarray]  # its place, the bins and what the trees still miss
 
 
-def _blocks(rows: DataFrame, columns: Sequence[str], edges: list[np.ndarray], mean: float) -> RDD[Block]:
-    """The rows, spread evenly and in a fixed order within each task."""
+def _blocks(rows: DataFrame, columns: Sequence[str], edges: list[np.ndarray], mean: float, tasks: int) -> RDD[Block]:
+    """The rows, spread evenly over ``tasks`` and in a fixed order within each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, missing, order = [], [], []
@@ -350,16 +352,22 @@ def _blocks(rows: DataFrame, columns: Sequence[str], edges: list[np.ndarray], me
     def block(row) -> Block:
         return (row.task, row.number), np.frombuffer(row.bins, np.uint8).reshape(len(edges), -1), np.frombuffer(row.missing, np.float32)
 
-    spread = rows.select(*columns, LABEL, F.xxhash64(*columns)).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread = rows.select(*columns, LABEL, F.xxhash64(*columns)).repartition(tasks)
     return spread.mapInArrow(pack, "task BIGINT, number BIGINT, bins BINARY, missing BINARY").rdd.map(block)
 
 
-def _without(tree: Tree) -> Callable[[Block], Block]:
-    """Takes a tree's values off what is still missing."""
+def _without(trees: Sequence[Tree]) -> Callable[[Block], Block]:
+    """Takes the trees' values off what is still missing."""
+    values = [tree.value.astype(np.float32) for tree in trees]
 
     def update(block: Block) -> Block:
         place, bins, missing = block
-        return place, bins, np.concatenate([missing[part] - tree.predict(bins[:, part]).astype(np.float32) for part in chunks(len(missing))])
+        if trees:
+            missing = missing.copy()
+            for part in chunks(len(missing)):
+                for tree, value in zip(trees, values):
+                    missing[part] -= value.take(tree.reach(bins[:, part]))
+        return place, bins, missing
 
     return update
 
@@ -369,16 +377,18 @@ def fit_boosted(rows: DataFrame, columns: Sequence[str], params: BoostingParams,
 
     ``rows`` hold the feature ``columns`` and the label as doubles.
     """
-    work_dir(rows.sparkSession)  # sets the checkpoint folder
-    edges, mean = bin_edges(rows, columns, max_bins), rows.agg(F.avg(LABEL)).first()[0]
-    sizes = bin_counts(edges)
-    blocks, trees = _blocks(rows, columns, edges, mean).persist(StorageLevel.MEMORY_AND_DISK_DESER), [Tree(value=[mean])]
+    spark = rows.sparkSession
+    work_dir(spark)  # sets the checkpoint folder
+    edges, (count, mean) = bin_edges(rows, columns, max_bins), rows.agg(F.count("*"), F.avg(LABEL)).first()
+    sizes, tasks = bin_counts(edges), max(1, min(spark.sparkContext.defaultParallelism, count // SHARE))
+    before, blocks = None, _blocks(rows, columns, edges, mean, tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    trees, recent = [Tree(value=[mean])], []
     for number in range(params.n_estimators):
 
         def sums(tree: Tree, nodes: np.ndarray) -> np.ndarray:
             def of_task(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
                 total, summed = np.zeros((2, len(columns), len(nodes), max(sizes))), drawn_sums if len(nodes) <= SMALL else bin_sums
-                for place, bins, missing in blocks:
+                for place, bins, missing in map(_without(recent), blocks):
                     draw = np.frombuffer(np.random.default_rng([params.seed, number, *place]).bytes(2 * len(missing)), np.uint16)
                     total += summed(bins, tree.reach(bins), nodes, draw < params.subsample * 2**16, missing, sizes)
                 yield total
@@ -388,12 +398,16 @@ def fit_boosted(rows: DataFrame, columns: Sequence[str], params: BoostingParams,
         tree = grow(sums, params.max_depth, params.min_samples_leaf)
         tree.value *= params.learning_rate
         trees.append(tree)
-        if number > 0:
-            before.unpersist()
-        before, blocks = blocks, blocks.map(_without(tree)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if (number + 1) % CHECKPOINT == 0:
-            blocks.checkpoint()
-    before.unpersist()
+        recent = [*recent, tree]
+        if (number + 1) % TAKEN_OFF == 0:
+            if before is not None:
+                before.unpersist()
+            before, blocks, recent = blocks, blocks.map(_without(recent)).persist(StorageLevel.MEMORY_AND_DISK_DESER), []
+            if (number + 1) % CHECKPOINT == 0:
+                blocks.checkpoint()
+    for kept in (before, blocks):
+        if kept is not None:
+            kept.unpersist()
     return TreeSum.of(columns, edges, [tree.lists() for tree in trees])
 
 

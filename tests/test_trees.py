@@ -36,6 +36,7 @@ def test_every_tree_is_shrunk(rows):
 
 def test_spread_rows_give_the_same_trees_as_counted_ones(spark, rows, monkeypatch):
     monkeypatch.setattr(trees, "CHECKPOINT", 2)
+    monkeypatch.setattr(trees, "TAKEN_OFF", 2)
     columns = ["free_bikes_current", "empty_slots_current", "hour_of_day"]
     numbers = rows.select(*(F.col(c).cast("double") for c in columns), F.col("free_bikes_next_hour").cast("double").alias(trees.LABEL))
     counted = numbers.groupBy(*numbers.columns).agg(F.count("*").alias(trees.WEIGHT))
@@ -45,6 +46,19 @@ def test_spread_rows_give_the_same_trees_as_counted_ones(spark, rows, monkeypatc
     assert np.allclose(a, b, atol=1e-4) and len(set(a.round(6))) > 8
 
 
+def test_few_spread_rows_leave_room_for_other_fits(rows, monkeypatch):
+    tasks, blocks = [], trees._blocks
+
+    def counted(*arguments):
+        tasks.append((spread := blocks(*arguments)).getNumPartitions())
+        return spread
+
+    monkeypatch.setattr(trees, "_blocks", counted)
+    numbers = rows.select(F.col("free_bikes_current").cast("double").alias("free"), F.col("free_bikes_next_hour").cast("double").alias(trees.LABEL))
+    trees.fit_boosted(numbers, ["free"], BoostingParams(1, 0.3, 1, 5, 1.0), 128)
+    assert tasks == [1]
+
+
 def test_a_forest_of_deep_trees_fits_closely(rows):
     known = predict(fit(rows, ModelSpec("random_forest", "core", forest_trees=30, forest_depth=14)), rows, "core").toPandas()
     assert (known.prediction - known.free_bikes_next_hour).abs().mean() < 0.2
