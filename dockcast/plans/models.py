@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from dockcast.config import DEFAULTS, FEATURE_SETS, GBT_GRID, GBT_PRESETS, SERVED_FEATURE_SET, TARGET_COLUMN, BoostingParams
 from dockcast.operators import features, metrics, splits
-from dockcast.operators.modeling import FitCache, ModelSpec, predict, run_parallel
+from dockcast.operators.modeling import FitCache, ModelSpec, few_values, predict, run_parallel
 from dockcast.session import ensure_utc, new_run_dir, shared_root, work_dir
 from dockcast.sources import tables
 
@@ -221,7 +221,8 @@ def _cv(data: ModelingData, feature_set: str, specs: list[ModelSpec]) -> tuple[l
                 model = data.model(name, f"fold{i}:{lo}:{hi}", train, spec)
                 return _metrics_row(_scored(model, val, feature_set))
             tasks.append(task)
-    flat = run_parallel(tasks)
+    # counted rows take one Spark task for each fit, so all fits have room beside each other
+    flat = run_parallel(tasks, workers=len(tasks) if few_values(feature_set) else 4)
     k = len(bounds)
     per_spec = [flat[j * k:(j + 1) * k] for j in range(len(specs))]
     return per_spec, bounds[-1][2], bounds

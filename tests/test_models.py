@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -246,3 +247,12 @@ def test_model_comparison_holds_every_model_and_persistence(spark, sf0001):
     boosted = models.gradient_boosting(spark, sf0001, {"few": FEW}).first()
     assert (boosted.preset, boosted.rmse) == ("few", pytest.approx(found["gradient_boosting_few"].rmse))
     assert len({r.rows for r in found.values()}) == 1
+
+
+def test_candidates_on_counted_rows_are_all_fitted_at_once(monkeypatch):
+    started = []
+    monkeypatch.setattr(models, "run_parallel", lambda tasks, workers=4: started.append((len(tasks), workers)) or [None] * len(tasks))
+    data = SimpleNamespace(folded=lambda feature_set: (None, [(1, 5, 10), (2, 10, 15)]), rows_name=lambda feature_set: "rows")
+    for feature_set in ("core", SERVED_FEATURE_SET):
+        models._cv(data, feature_set, [ModelSpec("gradient_boosting", feature_set, GBT_PRESETS["best"])] * 5)
+    assert started == [(10, 10), (10, 4)]
