@@ -104,7 +104,9 @@ class ModelingData:
     def folded(self, feature_set: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
         dev = splits.split_rows(self.rows_for(feature_set), "dev")
         positioned, bounds = splits.time_series_folds(dev)
-        return self._keep(positioned), bounds
+        positioned = self._keep(positioned)
+        positioned.count()  # else each fold that is started beside others works the positions out again
+        return positioned, bounds
 
     def release(self) -> None:
         for df in self._persisted:

@@ -256,3 +256,12 @@ def test_candidates_on_counted_rows_are_all_fitted_at_once(monkeypatch):
     for feature_set in ("core", SERVED_FEATURE_SET):
         models._cv(data, feature_set, [ModelSpec("gradient_boosting", feature_set, GBT_PRESETS["best"])] * 5)
     assert started == [(10, 10), (10, 4)]
+
+
+def test_positions_are_worked_out_before_the_folds_start(monkeypatch):
+    counted = []
+    positioned = SimpleNamespace(count=lambda: counted.append("all"))
+    monkeypatch.setattr(splits, "split_rows", lambda rows, split: rows)
+    monkeypatch.setattr(splits, "time_series_folds", lambda rows: (positioned, []))
+    data = SimpleNamespace(rows_for=lambda feature_set: None, _keep=lambda rows: rows)
+    assert models.ModelingData.folded(data, "core") == (positioned, []) and counted == ["all"]
